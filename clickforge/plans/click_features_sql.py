@@ -192,8 +192,11 @@ SELECT ip, app, device, os, channel, click_time,
 FROM b
 """
 
+# One total order for all features of a row: exact repeats are told apart by
+# a row identity so that every feature refers to the same position.
 _ORDER_ALL = (f"{_T}, ip NULLS FIRST, app NULLS FIRST, device NULLS FIRST, os NULLS FIRST, "
-              "channel NULLS FIRST")
+              "channel NULLS FIRST, rid")
+_WITH_RID = "(SELECT *, row_number() OVER () AS rid FROM train_clicks)"
 
 NEXT_CLICK_FEATURES_SQL = f"""
 SELECT ip, app, device, os, channel, click_time,
@@ -209,7 +212,7 @@ SELECT ip, app, device, os, channel, click_time,
   CASE WHEN ip IS NOT NULL AND channel IS NOT NULL THEN
     coalesce(lag({_T}) OVER (PARTITION BY ip, channel ORDER BY {_ORDER_ALL}) - {_T}, -10) + 10
   END AS previous_by_ip_channel
-FROM train_clicks
+FROM {_WITH_RID}
 """
 
 TRAILING_WINDOW_FEATURES_SQL = f"""
@@ -219,7 +222,7 @@ WITH b AS (
     row_number() OVER (PARTITION BY ip, app ORDER BY {_ORDER_ALL}) AS p_ip_app,
     row_number() OVER (PARTITION BY ip, device ORDER BY {_ORDER_ALL}) AS p_ip_device,
     row_number() OVER (PARTITION BY ip, os ORDER BY {_ORDER_ALL}) AS p_ip_os
-  FROM train_clicks)
+  FROM {_WITH_RID})
 SELECT r.ip, r.app, r.device, r.os, r.channel, r.click_time,
   CASE WHEN r.ip IS NOT NULL THEN (SELECT count(s.os) FROM b s
     WHERE s.ip = r.ip AND s.p_ip <= r.p_ip AND s.t > r.t - 300) END AS ip_5min_os_count,
