@@ -168,3 +168,19 @@ def table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     b = test.select(F.lit(None).cast("boolean").alias("target"), F.col("click_id").alias("sub"), *cols)
     both = a.unionByName(b)
     return both.fillna(0, subset=["ip", *CODE_COLUMNS]).select("target", "sub", *cols)
+
+
+def ingest_archives(spark: SparkSession, data_dir: str, archives: list[str]) -> DataFrame:
+    """Convert zipped CSV click logs to typed tables, one per archive, once:
+    later jobs read the tables, never the archives. Returns the union of
+    the written rows."""
+    from clickforge.sources.text import read_click_archives, typed_archive_rows
+    out = None
+    for archive in archives:
+        rows = typed_archive_rows(read_click_archives(spark, [archive]))
+        name = archive.rstrip("/").rsplit("/", 1)[-1].split(".")[0]
+        path = store.work_path(spark, data_dir, "archives", name)
+        store.write_table(rows, path)
+        part = spark.read.parquet(path)
+        out = part if out is None else out.unionByName(part)
+    return out.select(*CLICK_TABLE_COLUMNS)

@@ -69,6 +69,31 @@ def fitted_model(spark: SparkSession, data_dir: str, preset: str = "lgbm",
     return booster, {**extra}
 
 
+CLICK_FEATURES = ("app", "device", "os", "channel", "hour")
+
+
+def click_model(spark: SparkSession, data_dir: str) -> M.Booster:
+    """The fast-booster preset fitted once on the labelled log itself
+    (codes and local hour, nulls as 0), with a stratified 10% holdout by a
+    seeded hash rank of the row position; saved and reused by scoring runs."""
+    name = "lgbm-clicks"
+    got = _load_entry(spark, data_dir, name)
+    if got is not None:
+        return got[0]
+    from clickforge.functions.time import local_hour
+    clicks = (read_clicks(spark, data_dir, "train_clicks", ("app", "device", "os", "channel", "click_time",
+                                                            "is_attributed"))
+              .withColumn("hour", local_hour("click_time"))
+              .withColumn("target", F.col("is_attributed") == 1)
+              .withColumn("row_id", F.monotonically_increasing_id()))
+    frame = holdout_frame(clicks).cache()
+    booster, auc = M.fit_with_holdout(spark, frame, CLICK_FEATURES, "target", M.PRESETS["lgbm"], "is_valid",
+                                      _model_dir(spark, data_dir))
+    _save_entry(spark, data_dir, name, booster, {"holdout_auc": auc})
+    frame.unpersist()
+    return booster
+
+
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the fast-booster preset and report the kept rounds and the exact
     holdout AUC of the kept model."""

@@ -41,7 +41,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example a distributed file system path) before running jobs")
+        # The warehouse folder is where the session keeps its managed tables,
+        # so on a cluster it is shared storage as well.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        path = warehouse.rstrip("/") + "/clickforge-checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
