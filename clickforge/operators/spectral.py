@@ -60,14 +60,6 @@ def bucket_histograms(df: DataFrame, keys: Sequence[str], time_col: str,
                  F.map_from_entries(F.collect_list(F.struct("_bin", "_c"))).alias("_bins")))
 
 
-def _dense_counts() -> Column:
-    """c[0..N-1] from the occupied-bin map (empty inner bins are 0)."""
-    n = F.col("_last") - F.col("_first") + 1
-    return F.transform(F.sequence(F.lit(0), n - 1),
-                       lambda i: F.coalesce(F.element_at(F.col("_bins"), F.col("_first") + i),
-                                            F.lit(0)).cast("bigint"))
-
-
 def _exact_trunc(numerator: Column, radicand: Column, denominator: Column) -> Column:
     """trunc(numerator * sqrt(radicand) / denominator) for non-negative
     integers, exact whenever the integer check fits in decimal(38, 0).
@@ -91,37 +83,55 @@ def _exact_trunc(numerator: Column, radicand: Column, denominator: Column) -> Co
 
 
 def spread_from_histograms(h: DataFrame, mode: str = "dft") -> DataFrame:
-    """Adds ``spread`` (int) to the output of :func:`bucket_histograms`."""
+    """Adds ``spread`` (int) to the output of :func:`bucket_histograms`.
+
+    Works on the occupied bins only (``k`` of them, ``N`` bins in all):
+
+    - dft: ``T = N^2 R - 2 N S^2 (S^2 - Q) + (N - 1) S^4`` with ``Q = sum c^2``
+      and ``R = sum_{l>0} C[l]^2``; ``C[l]`` is non-zero only at lags between
+      occupied bins, so only those lags are visited (``O(k^3)`` per group);
+    - literal: sums of ``y = (N c - S)^2`` over occupied bins plus the
+      ``N - k`` empty inner bins, where ``y = S^2``.
+    """
     if mode not in ("dft", "literal"):
         raise ValueError(f"unknown mode {mode!r}")
     dec = "decimal(38,0)"
-    h = h.withColumn("_c", _dense_counts())
-    n = F.size("_c").cast("bigint")
-    s = F.aggregate("_c", F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    mx = F.array_max("_c")
-    h = h.withColumn("_n", n).withColumn("_s", s).withColumn("_m", F.col("_n") * mx - F.col("_s"))
-    N, S, M = F.col("_n"), F.col("_s"), F.col("_m")
+    rel = F.transform_keys("_bins", lambda k, v: (k - F.col("_first")).cast("int"))
+    h = (h.withColumn("_m", rel)
+         .withColumn("_e", F.map_entries("_m"))
+         .withColumn("_n", (F.col("_last") - F.col("_first") + 1).cast("bigint"))
+         .withColumn("_s", F.col("clicks").cast("bigint"))
+         .withColumn("_mx", F.array_max(F.map_values("_m")).cast("bigint")))
+    N, S = F.col("_n"), F.col("_s")
+    M = N * F.col("_mx") - S
+    Nd, Sd = N.cast(dec), S.cast(dec)
     m2 = (M * M).cast(dec)
     if mode == "dft":
+        q = F.aggregate("_e", F.lit(0).cast(dec), lambda acc, x: acc + (x["value"] * x["value"]).cast(dec))
+        lags = F.array_distinct(F.filter(
+            F.flatten(F.transform("_e", lambda x: F.transform(
+                "_e", lambda y: F.pmod(y["key"] - x["key"], N.cast("int"))))),
+            lambda lag: lag != 0))
+
         def autocorr(lag):
-            return F.aggregate(F.sequence(F.lit(0), F.col("_n").cast("int") - 1),
-                               F.lit(0).cast("bigint"),
-                               lambda acc, j: acc + F.element_at("_c", j + 1)
-                               * F.element_at("_c", F.pmod(j + lag, F.col("_n").cast("int")) + 1))
-        terms = F.transform(F.sequence(F.lit(1), F.greatest(F.col("_n").cast("int") - 1, F.lit(1))),
-                            lambda lag: (N * autocorr(lag) - S * S).cast(dec))
-        radicand = F.when(N > 1, F.aggregate(terms, F.lit(0).cast(dec),
-                                              lambda acc, d: acc + d * d)).otherwise(F.lit(0).cast(dec))
-        denom = N.cast(dec) * m2
+            return F.aggregate("_e", F.lit(0).cast("bigint"), lambda acc, x: acc + x["value"] * F.coalesce(
+                F.element_at(F.col("_m"), F.pmod(x["key"] + lag, N.cast("int"))), F.lit(0)))
+        r = F.aggregate(F.transform(lags, autocorr), F.lit(0).cast(dec),
+                        lambda acc, c: acc + c.cast(dec) * c.cast(dec))
+        s2 = Sd * Sd
+        radicand = Nd * Nd * r - F.lit(2).cast(dec) * Nd * s2 * (s2 - q) + (Nd - 1) * s2 * s2
+        denom = Nd * m2
     else:
-        ys = F.transform("_c", lambda c: ((N * c - S) * (N * c - S)).cast(dec))
-        sum_y = F.aggregate(ys, F.lit(0).cast(dec), lambda acc, y: acc + y)
-        sum_y2 = F.aggregate(ys, F.lit(0).cast(dec), lambda acc, y: acc + y * y)
-        radicand = N.cast(dec) * sum_y2 - sum_y * sum_y
-        denom = N.cast(dec) * N.cast(dec) * N.cast(dec) * m2
+        k = F.size("_e").cast(dec)
+        ys = F.transform("_e", lambda x: ((N * x["value"] - S) * (N * x["value"] - S)).cast(dec))
+        s2 = Sd * Sd
+        sum_y = F.aggregate(ys, F.lit(0).cast(dec), lambda acc, y: acc + y) + (Nd - k) * s2
+        sum_y2 = F.aggregate(ys, F.lit(0).cast(dec), lambda acc, y: acc + y * y) + (Nd - k) * s2 * s2
+        radicand = Nd * sum_y2 - sum_y * sum_y
+        denom = Nd * Nd * Nd * m2
     spread = F.when(M <= 0, F.lit(0)).otherwise(
         _exact_trunc(F.lit(SCALE), radicand, denom)).cast("int")
-    return h.withColumn("spread", spread).drop("_c", "_n", "_s", "_m")
+    return h.withColumn("spread", spread).drop("_m", "_e", "_n", "_s", "_mx")
 
 
 def spectral_spread(df: DataFrame, keys: Sequence[str], time_col: str,

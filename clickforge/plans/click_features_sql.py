@@ -237,3 +237,11 @@ SELECT r.ip, r.app, r.device, r.os, r.channel, r.click_time,
     AS ip_os_15min_max_channel
 FROM b r
 """
+
+STREAM_GROUP_COUNTS_SQL = """
+SELECT ip, count(*) AS clicks FROM train_clicks WHERE ip IS NOT NULL GROUP BY ip
+"""
+
+STREAM_CLICK_INGEST_SQL = """
+SELECT ip, app, device, os, channel, click_time, is_attributed = 1 AS is_attributed FROM train_clicks
+"""

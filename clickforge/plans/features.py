@@ -175,17 +175,32 @@ def read_feature(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise KeyError(f"unknown feature {name!r}")
 
 
+def _kind(spec: FeatureSpec) -> str:
+    if spec.generator == "window":
+        return "window" if spec.dt is None else "trailing"
+    return spec.generator
+
+
 def build(spark: SparkSession, data_dir: str, specs: Sequence[FeatureSpec]) -> list[str]:
-    """Compute and store every spec'd feature that is not stored yet, one
-    family per job, and return the names computed now."""
+    """Compute and store every spec'd feature that is not stored yet and
+    return the names computed now. Families of one generator kind are
+    chained in one plan and written as one table, so a build is a handful
+    of jobs; each written table commits on its own, so a stopped build
+    resumes with the kinds still missing."""
     rows = timeline(spark, data_dir)
     validate(specs, rows.columns)
     have = stored_features(spark, data_dir)
     todo = [s for s in specs if s.name not in have]
+    kinds: dict[str, list[FeatureSpec]] = {}
+    for s in todo:
+        kinds.setdefault(_kind(s), []).append(s)
     done = []
-    for fam in families(todo):
-        names = [s.name for s in fam]
-        write_feature(spark, data_dir, compute_family(rows.select(*FEATURE_COLUMNS), fam), names)
+    for kind_specs in kinds.values():
+        frame = rows.select(*FEATURE_COLUMNS)
+        for fam in families(kind_specs):
+            frame = compute_family(frame, fam)
+        names = [s.name for s in kind_specs]
+        write_feature(spark, data_dir, frame, names)
         done += names
     return done
 

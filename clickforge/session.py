@@ -47,6 +47,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not warehouse:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         path = warehouse.rstrip("/") + "/clickforge-checkpoints"
-        spark.conf.set("spark.checkpoint.dir", path)
         sc.setCheckpointDir(path)
     return path.rstrip("/")
