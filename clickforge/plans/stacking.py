@@ -165,7 +165,9 @@ def run_search(spark: SparkSession, data_dir: str, features: Sequence[str], sear
         if prog["stop"]:
             break
         cands = S.candidates_of(recs, uni).orderBy("size", "mask").collect()
-        if not cands or (max_evaluations is not None and evaluations >= max_evaluations):
+        if max_evaluations is not None:
+            cands = cands[:max(0, max_evaluations - evaluations)]
+        if not cands:
             break
         step0 = scores.agg(F.max("step")).first()[0] or 0
         with ThreadPoolExecutor(max_workers=min(4, len(cands))) as pool:
