@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickforge.llm.components import block_pairs, connected_components
 from clickforge.llm.tables import table, written
 
-NEAREST, SHARED = 8, 2
+NEAREST, SHARED = 12, 2
 #: Pivots grow with the square root of the vectors, up to a number that every task can hold.
 PIVOTS_PER_ROOT, MOST_PIVOTS = 2, 16_384
 BLOCK_VECTORS = 1500
