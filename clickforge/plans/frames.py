@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,21 +75,27 @@ def custom_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.assemble(spark, data_dir, ["ip_hour_share"]).select("row_id", "ip_hour_share")
 
 
-def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled row with its label and the model features, computed
-    on the full timeline; no sampling."""
-    ensure(spark, data_dir, [IP_COUNT])
-    tl = timeline(spark, data_dir)
-    spine = tl.where(F.col("is_attributed").isNotNull()).select(
-        "row_id", F.col("is_attributed").alias("target"), "app", "device", "os", "channel", "hour")
-    return fs.assemble(spark, data_dir, ["ip_count"], spine=spine).select(
-        "row_id", "target", *MODEL_FEATURES)
-
-
-def scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row to score with its submission id and the model features."""
-    ensure(spark, data_dir, [IP_COUNT])
-    tl = timeline(spark, data_dir)
-    spine = tl.where(F.col("click_id").isNotNull()).select(
-        "row_id", F.col("click_id").alias("sub"), "app", "device", "os", "channel", "hour")
-    return fs.assemble(spark, data_dir, ["ip_count"], spine=spine).select("row_id", "sub", *MODEL_FEATURES)
+def _with_features(spark: SparkSession, data_dir: str, rows: DataFrame, kept: list, features: Sequence[str]) -> DataFrame:
+    if "ip_count" in features:
+        ensure(spark, data_dir, [IP_COUNT])
+    own = [c for c in features if c in rows.columns]
+    return fs.assemble(spark, data_dir, list(features), spine=rows.select("row_id", *kept, *own))
+
+
+def training_frame(spark: SparkSession, data_dir: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Every labelled row with its label and the given stored or base
+    features, computed on the full timeline; no sampling."""
+    rows = timeline(spark, data_dir).where(F.col("is_attributed").isNotNull())
+    return _with_features(spark, data_dir, rows, [F.col("is_attributed").alias("target")], features).select("row_id", "target", *features)
+
+
+def scoring_frame(spark: SparkSession, data_dir: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Every row to score with its submission id and the given features."""
+    rows = timeline(spark, data_dir).where(F.col("click_id").isNotNull())
+    return _with_features(spark, data_dir, rows, [F.col("click_id").alias("sub")], features).select("row_id", "sub", *features)
+
+
+def all_rows(spark: SparkSession, data_dir: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Every timeline row with its id to score, its label (either may be null) and the given features."""
+    kept = [F.col("click_id").alias("sub"), F.col("is_attributed").alias("target")]
+    return _with_features(spark, data_dir, timeline(spark, data_dir), kept, features).select("row_id", "sub", "target", *features)

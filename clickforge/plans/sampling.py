@@ -71,11 +71,8 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
         "row_id", "is_attributed", "fold")
 
 
-def training_sample_frame(spark: SparkSession, data_dir: str, prop: float = 0.2, seed: int = SEED,
-                          k: int = 3) -> DataFrame:
-    """Downsampled labelled rows with the model features (computed on the
-    full timeline before sampling) and a stratified fold."""
-    frame = training_frame(spark, data_dir)
+def training_sample_frame(frame: DataFrame, prop: float = 0.2, seed: int = SEED, k: int = 3) -> DataFrame:
+    """Downsampled rows of a training frame with a stratified fold."""
     kept = ranking.downsample(frame, "row_id", "target", prop, seed)
     return ranking.stratified_folds(kept, "row_id", "target", k, seed)
 
@@ -84,7 +81,7 @@ def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persisted sample every candidate fit of a search reads."""
     from clickforge.sources import store
     path = store.work_path(spark, data_dir, "training_sample")
-    out = store.read_or_build(spark, path, lambda: training_sample_frame(spark, data_dir))
+    out = store.read_or_build(spark, path, lambda: training_sample_frame(training_frame(spark, data_dir)))
     return out.select("row_id", "target", "app", "device", "os", "channel", "hour", "ip_count", "fold")
 
 

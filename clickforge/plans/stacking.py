@@ -3,215 +3,144 @@ and blend, and write submissions."""
 
 from __future__ import annotations
 
-import json
-from concurrent.futures import ThreadPoolExecutor
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickforge.functions.time import local_hour
 from clickforge.operators import ranking
+from clickforge.operators.boosting import PRESETS, Booster, Fit, fit_all, score_all
 from clickforge.operators.metrics import roc_auc
-from clickforge.plans import models as M
+from clickforge.plans import ingest, models
 from clickforge.plans import selection as S
-from clickforge.plans.frames import MODEL_FEATURES, scoring_frame, training_frame
-from clickforge.plans.sampling import training_sample
-from clickforge.plans.timeline import timeline
+from clickforge.plans.frames import MODEL_FEATURES, all_rows, build_features, scoring_frame, training_frame
+from clickforge.plans.sampling import training_sample, training_sample_frame
 from clickforge.sources import store
 from clickforge.sources.tables import read_clicks, read_table
 
 DEFAULT_WEIGHTS = {"lgbm": 1.0, "xgb": 1.0, "catboost": 2.0}
+CLICK_FEATURES = ("app", "device", "os", "channel", "hour")
 
 
-def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    return store.work_path(spark, data_dir, "models")
-
-
-def _registry(spark: SparkSession, data_dir: str, name: str) -> str:
-    return store.work_path(spark, data_dir, "models", "registry", name)
-
-
-def _save_entry(spark: SparkSession, data_dir: str, name: str, booster: M.Booster, extra: dict) -> None:
-    entry = {"path": booster.path, "rounds": booster.rounds, "weights": booster.weights,
-             "features": booster.features, **extra}
-    store.write_table(spark.createDataFrame([(json.dumps(entry),)], "entry string").coalesce(1),
-                      _registry(spark, data_dir, name))
-
-
-def _load_entry(spark: SparkSession, data_dir: str, name: str):
-    path = _registry(spark, data_dir, name)
-    if not store.committed(spark, path):
-        return None
-    entry = json.loads(spark.read.parquet(path).first()["entry"])
-    booster = M._load_booster(spark, entry["path"], entry["features"], entry["weights"], entry["rounds"])
-    return booster, entry
-
-
-def holdout_frame(frame: DataFrame, frac: float = 0.1) -> DataFrame:
-    return ranking.stratified_split(frame, "row_id", "target", frac, ranking.DEFAULT_SEED)
+def holdout_frame(frame: DataFrame, frac: float = 0.1, flag: str = "is_valid") -> DataFrame:
+    return ranking.stratified_split(frame, "row_id", "target", frac, ranking.DEFAULT_SEED, flag)
 
 
-def fitted_model(spark: SparkSession, data_dir: str, preset: str = "lgbm",
-                 features: Sequence[str] = MODEL_FEATURES):
-    """The preset fitted on the training frame with a stratified 10%
-    holdout; fitted once and saved, later jobs load it."""
-    name = f"{preset}-" + "-".join(features)
-    got = _load_entry(spark, data_dir, name)
-    if got is not None:
-        return got
-    frame = holdout_frame(training_frame(spark, data_dir)).cache()
-    booster, auc = M.fit_with_holdout(spark, frame, features, "target", M.PRESETS[preset], "is_valid",
-                                      _model_dir(spark, data_dir))
-    hold = frame.where("is_valid").agg(F.count(F.lit(1)).alias("n"), F.count_if("target").alias("p")).first()
-    extra = {"holdout_rows": hold["n"], "holdout_positives": hold["p"], "holdout_auc": auc}
-    _save_entry(spark, data_dir, name, booster, extra)
-    frame.unpersist()
-    return booster, {**extra}
+def exact_auc(rows: DataFrame, model: Booster) -> dict:
+    """Rows, positives and exact AUC of a model on labelled rows."""
+    scored = rows.select(score_all(rows, {"s": model})["s"].alias("score"), F.col("target").alias("y"))
+    return roc_auc(scored, "score", "y").first().asDict()
 
 
-CLICK_FEATURES = ("app", "device", "os", "channel", "hour")
+def fitted_model(spark: SparkSession, data_dir: str) -> tuple[Booster, dict]:
+    """The fast preset on the training frame with a stratified 10% holdout; fitted once and saved."""
+    def build():
+        frame = holdout_frame(training_frame(spark, data_dir))
+        model = fit_all(frame, [Fit("lgbm", MODEL_FEATURES, PRESETS["lgbm"])])[0]
+        return model, exact_auc(frame.where("is_valid"), model)
+    return models.saved(spark, data_dir, "lgbm", build)
 
 
-def click_model(spark: SparkSession, data_dir: str) -> M.Booster:
-    """The fast-booster preset fitted once on the labelled log itself
-    (codes and local hour, nulls as 0), with a stratified 10% holdout by a
-    seeded hash rank of the row position; saved and reused by scoring runs."""
-    name = "lgbm-clicks"
-    got = _load_entry(spark, data_dir, name)
-    if got is not None:
-        return got[0]
-    from clickforge.functions.time import local_hour
-    clicks = (read_clicks(spark, data_dir, "train_clicks", ("app", "device", "os", "channel", "click_time",
-                                                            "is_attributed"))
-              .withColumn("hour", local_hour("click_time"))
-              .withColumn("target", F.col("is_attributed") == 1)
-              .withColumn("row_id", F.monotonically_increasing_id()))
-    frame = holdout_frame(clicks).cache()
-    booster, auc = M.fit_with_holdout(spark, frame, CLICK_FEATURES, "target", M.PRESETS["lgbm"], "is_valid",
-                                      _model_dir(spark, data_dir))
-    _save_entry(spark, data_dir, name, booster, {"holdout_auc": auc})
-    frame.unpersist()
-    return booster
+def click_model(spark: SparkSession, data_dir: str) -> Booster:
+    """The fast preset on the labelled log itself: codes and local hour only, so that a click can be scored as it arrives."""
+    def build():
+        clicks = (read_clicks(spark, data_dir, "train_clicks", ("ip", "app", "device", "os", "channel", "click_time", "is_attributed"))
+                  .withColumn("hour", local_hour("click_time")).withColumn("target", F.col("is_attributed") == 1))
+        clicks = clicks.withColumn("row_id", F.xxhash64("ip", "click_time", *CLICK_FEATURES))
+        return fit_all(holdout_frame(clicks), [Fit("clicks", CLICK_FEATURES, PRESETS["lgbm"])])[0], {}
+    return models.saved(spark, data_dir, "lgbm-clicks", build)[0]
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the fast-booster preset and report the kept rounds and the exact
+    """Fit the fast preset and report the kept rounds and the exact
     holdout AUC of the kept model."""
-    booster, entry = fitted_model(spark, data_dir)
+    model, found = fitted_model(spark, data_dir)
     return spark.createDataFrame(
-        [("lgbm", int(booster.rounds), int(entry["holdout_rows"]), int(entry["holdout_positives"]),
-          float(entry["holdout_auc"]))],
+        [("lgbm", model.rounds, found["rows"], found["positives"], found["auc"])],
         "preset string, rounds int, holdout_rows bigint, holdout_positives bigint, holdout_auc double")
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download probability of every click to score, from the saved model."""
-    booster, _ = fitted_model(spark, data_dir)
-    rows = M.filled(scoring_frame(spark, data_dir), booster.features)
-    return rows.select(F.col("sub").alias("click_id"), booster.probability().alias("is_attributed"))
+    rows = scoring_frame(spark, data_dir)
+    chance = score_all(rows, {"chance": fitted_model(spark, data_dir)[0]})["chance"]
+    return rows.select(F.col("sub").alias("click_id"), chance.alias("is_attributed"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    booster, _ = fitted_model(spark, data_dir)
-    return M.importance(spark, booster, 25)
-
-
-def cv_score_of(spark: SparkSession, data_dir: str, features: Sequence[str], sample: DataFrame | None = None,
-                preset: str = "lgbm", rounds: int = 50) -> tuple[float, int]:
-    sample = sample if sample is not None else training_sample(spark, data_dir)
-    return M.cross_validated(spark, sample, list(features), "target", M.PRESETS[preset], rounds, "fold",
-                             _model_dir(spark, data_dir))
+    return models.importance(spark, fitted_model(spark, data_dir)[0])
 
 
 def cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold, fifty-round cross-validated AUC of {app, channel}."""
     features = ["app", "channel"]
-    auc, best = cv_score_of(spark, data_dir, features)
-    return spark.createDataFrame([(sorted(features), float(auc), int(best))],
-                                 "features array<string>, cv_auc double, best_round int")
+    auc, best = models.cross_validated(training_sample(spark, data_dir), [features])[0]
+    return spark.createDataFrame([(features, auc, best)], "features array<string>, cv_auc double, best_round int")
 
 
 # Feature-subset search --------------------------------------------------------
 
-def run_search(spark: SparkSession, data_dir: str, features: Sequence[str], search_id: int = 1,
-               model: str = "lgbm", threshold: float = S.STOP_THRESHOLD, number: int = S.STOP_NUMBER,
-               max_evaluations: int | None = None, ledger_path: str | None = None) -> str:
-    """Score candidate sets until the stop condition holds or none remain.
-
-    The ledger is a Parquet table appended after every score, so a stopped
-    search resumes without rescoring. Candidates of one round are scored
-    concurrently and recorded in (size, mask) order: recording one candidate
-    never removes another from the list (a candidate's parents are all
-    recorded, so no candidate contains another), and the stop test runs
-    after each record in that order, as if they were scored one by one."""
-    ledger_path = ledger_path or store.work_path(spark, data_dir, "search", f"{model}-{search_id}")
-    feat_rows = [(search_id, model, f, i, 0) for i, f in enumerate(features)]
-    feats = spark.createDataFrame(feat_rows, "search_id long, model string, feature string, bit int, added_step long")
-    sample = training_sample(spark, data_dir).cache()
-    schema = ("search_id long, model string, step long, features array<string>, score double, "
-              "recorded_at timestamp")
-
-    def current():
-        if store.exists(spark, ledger_path):
-            return spark.read.schema(schema).parquet(ledger_path)
-        return spark.createDataFrame([], schema)
-
-    evaluations = 0
-    while True:
-        scores = current()
-        recs = S.with_status(S.ledger(scores, feats))
-        uni = S.universes(feats)
-        prog = S.progress_of(recs, uni, threshold, number).first()
-        if prog["stop"]:
-            break
-        cands = S.candidates_of(recs, uni).orderBy("size", "mask").collect()
-        if max_evaluations is not None:
-            cands = cands[:max(0, max_evaluations - evaluations)]
-        if not cands:
-            break
-        step0 = scores.agg(F.max("step")).first()[0] or 0
-        with ThreadPoolExecutor(max_workers=min(4, len(cands))) as pool:
-            results = list(pool.map(lambda c: cv_score_of(spark, data_dir, c["features"], sample, model),
-                                    cands))
-        stop = False
-        for i, (c, (auc, _)) in enumerate(zip(cands, results)):
-            row = [(search_id, model, step0 + i + 1, list(c["features"]),
-                    None if auc != auc else float(auc))]
-            spark.createDataFrame(row, "search_id long, model string, step long, features array<string>, "
-                                       "score double").withColumn(
-                "recorded_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
-            evaluations += 1
-            recs = S.with_status(S.ledger(current(), feats))
-            if S.progress_of(recs, uni, threshold, number).first()["stop"]:
-                stop = True
-                break
-        if stop:
-            break
-    sample.unpersist()
-    return ledger_path
-
-
-SEARCH_FEATURES = ("app", "device", "os", "channel", "hour", "ip_count")
-
-
-def search_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished (or resumed) search over the six model features, with
-    each recorded set's status."""
-    path = run_search(spark, data_dir, SEARCH_FEATURES)
-    feats = spark.createDataFrame([(1, "lgbm", f, i, 0) for i, f in enumerate(SEARCH_FEATURES)],
+LEDGER = "search_id long, model string, step long, features array<string>, score double"
+
+
+def _first_stop(spark: SparkSession, before: DataFrame, new: list[tuple], features: Sequence[str], threshold: float, number: int) -> int | None:
+    """The first of the new records after which the search may stop.
+
+    Every prefix of the records is looked at as a search of its own, all in one job.
+    """
+    steps = [r[2] for r in new]
+    records = before.select("model", "step", "features", "score", "recorded_at").unionByName(
+        spark.createDataFrame(new, LEDGER).drop("search_id").withColumn("recorded_at", F.current_timestamp()))
+    known = records.select(F.explode(F.array(*map(F.lit, steps))).alias("search_id"), "*").where("step <= search_id")
+    named = spark.createDataFrame([(s, "lgbm", f, i, 0) for s in steps for i, f in enumerate(features)],
                                   "search_id long, model string, feature string, bit int, added_step long")
-    return S.with_status(S.ledger(spark.read.parquet(path), feats)), feats
+    progress = S.progress_of(S.with_status(S.ledger(known, named)), S.universes(named), threshold, number)
+    return progress.where("stop").agg(F.min("search_id")).first()[0]
+
+
+def run_search(spark: SparkSession, data_dir: str, features: Sequence[str], sample: DataFrame, name: str = "lgbm-1", search_id: int = 1,
+               model: str = "lgbm", threshold: float = S.STOP_THRESHOLD, number: int = S.STOP_NUMBER) -> tuple[DataFrame, DataFrame]:
+    """Score candidate sets until the stop condition holds or none remain; returns the ledger and the features' bits.
+
+    All candidates of the smallest size are fitted in one job. Their scores are
+    known together and recorded in the order of their masks up to the one with
+    which the search may stop. A stopped search goes on from its ledger.
+    """
+    path = store.work_path(spark, data_dir, "search", name)
+    named = spark.createDataFrame([(search_id, model, f, i, 0) for i, f in enumerate(features)],
+                                  "search_id long, model string, feature string, bit int, added_step long")
+    schema, universe = f"{LEDGER}, recorded_at timestamp", S.universes(named)
+    while True:
+        scores = spark.read.schema(schema).parquet(path) if store.exists(spark, path) else spark.createDataFrame([], schema)
+        records = S.with_status(S.ledger(scores, named))
+        found = S.candidates_of(records, universe).orderBy("size", "mask").collect()
+        if not found or S.progress_of(records, universe, threshold, number).first()["stop"]:
+            return scores, named
+        found = [c for c in found if c["size"] == found[0]["size"]]
+        last = scores.agg(F.max("step")).first()[0] or 0
+        values = models.cross_validated(sample, [c["features"] for c in found], model)
+        new = [(search_id, model, last + i + 1, list(c["features"]), None if auc != auc else auc) for i, (c, (auc, _)) in enumerate(zip(found, values, strict=True))]
+        stop = _first_stop(spark, scores, new, features, threshold, number)
+        new = [r for r in new if stop is None or r[2] <= stop]
+        spark.createDataFrame(new, LEDGER).withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(path)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs, _ = search_ledger(spark, data_dir)
-    return recs.select("model", "mask", "features", "score", "step", "status")
+    """The finished search over the six model features, with each recorded set's status."""
+    scores, named = run_search(spark, data_dir, MODEL_FEATURES, training_sample(spark, data_dir))
+    return S.with_status(S.ledger(scores, named)).select("model", "mask", "features", "score", "step", "status")
 
 
 def search_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best score so far after each step of the feature search."""
-    path = run_search(spark, data_dir, SEARCH_FEATURES)
-    return S.learning_curve(spark.read.parquet(path))
+    return S.learning_curve(run_search(spark, data_dir, MODEL_FEATURES, training_sample(spark, data_dir))[0])
+
+
+def sets_found(scores: DataFrame, named: DataFrame) -> list[tuple[str, ...]]:
+    """The feature sets that a search ends with: its surviving leaves."""
+    leaves = S.leaves(S.with_status(S.ledger(scores, named)), S.universes(named)).orderBy("size", "mask").collect()
+    return [tuple(sorted(r["features"])) for r in leaves]
 
 
 # Stacking ---------------------------------------------------------------------
@@ -220,54 +149,31 @@ def _column_name(model: str, features: Sequence[str]) -> str:
     return f"{model}_" + "_".join(sorted(features))
 
 
-def _all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every timeline row with id, label and the model features."""
-    tr = training_frame(spark, data_dir)
-    sc = scoring_frame(spark, data_dir)
-    tl = timeline(spark, data_dir).select("row_id", "click_id")
-    from clickforge.plans import features as fs
-    ctx = tl.where(F.col("click_id").isNull()).join(tr.select("row_id"), "row_id", "left_anti")
-    ctx = fs.assemble(spark, data_dir, list(MODEL_FEATURES),
-                      spine=ctx.select("row_id")).withColumn("target", F.lit(None).cast("boolean"))
-    return (tr.withColumn("sub", F.lit(None).cast("bigint"))
-            .unionByName(sc.withColumn("target", F.lit(None).cast("boolean")))
-            .unionByName(ctx.withColumn("sub", F.lit(None).cast("bigint"))))
-
-
-def out_of_fold(spark: SparkSession, data_dir: str, feature_sets: Sequence[Sequence[str]],
-                model: str = "lgbm", k: int = 3) -> DataFrame:
-    """Predictions for every timeline row: labelled rows from models fitted
-    on the other folds, other rows from a model fitted on all labelled rows.
-    The fits (k + 1 per feature set) run concurrently."""
-    rows = _all_rows(spark, data_dir)
-    labelled = ranking.stratified_folds(rows.where(F.col("target").isNotNull()), "row_id", "target", k)
-    labelled = labelled.cache()
-    others = rows.where(F.col("target").isNull())
-    preset = M.PRESETS[model]
-    model_dir = _model_dir(spark, data_dir)
-
-    def fit(args):
-        feats, fold = args
-        train_rows = labelled if fold is None else labelled.where(F.col("fold") != fold)
-        b, _ = M.fit_with_holdout(spark, holdout_frame(train_rows), feats, "target", preset, "is_valid", model_dir)
-        return b
-
-    jobs = [(list(fs_), f) for fs_ in feature_sets for f in [*range(k), None]]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        boosters = list(pool.map(fit, jobs))
-    out_l = M.filled(labelled, list(MODEL_FEATURES))
-    out_o = M.filled(others, list(MODEL_FEATURES))
-    cols_l, cols_o = {}, {}
-    for (feats, fold), b in zip(jobs, boosters):
-        name = _column_name(model, feats)
-        if fold is None:
-            cols_o[name] = b.probability()
-        else:
-            cols_l[name] = F.when(F.col("fold") == fold, b.probability()).otherwise(cols_l.get(name))
-    names = [_column_name(model, f) for f in feature_sets]
-    a = out_l.select("row_id", "sub", "target", *[cols_l[n].alias(n) for n in names])
-    o = out_o.select("row_id", "sub", "target", *[cols_o[n].alias(n) for n in names])
-    return a.unionByName(o)
+def first_layer(rows: DataFrame, sets: Sequence[Sequence[str]], model: str = "lgbm", k: int = 3, held_out: str | None = None) -> DataFrame:
+    """A prediction of every row for each feature set.
+
+    Labelled rows are predicted by a model fitted on the other folds, all other
+    rows by one fitted on every labelled row. With ``k`` = 0 the latter predicts
+    all rows. Rows flagged by the column ``held_out`` reach no fit.
+    """
+    usable = rows.where(F.col("target").isNotNull() & (~F.col(held_out) if held_out else F.lit(True)))
+    labelled = holdout_frame(usable.select("row_id", "target"))
+    if k:
+        labelled = ranking.stratified_folds(labelled, "row_id", "target", k)
+    flags = store.written(labelled.drop("target"), "stack-rows")
+    fits = [Fit(_column_name(model, s), tuple(s), PRESETS[model], fold) for s in sets for fold in [*range(k), None]]
+    found = fit_all(rows.join(flags, "row_id"), fits)
+    rows = rows.join(flags.drop("is_valid"), "row_id", "left")
+    scores = score_all(rows, {f"{f.name}/{f.without_fold}": m for f, m in zip(fits, found, strict=True)})
+    columns = {}
+    for s in sets:
+        name = _column_name(model, s)
+        scored = scores[f"{name}/None"]
+        for fold in range(k):
+            scored = F.when(F.col("fold") == fold, scores[f"{name}/{fold}"]).otherwise(scored)
+        columns[name] = scored
+    kept = ["row_id", "sub", "target", *([held_out] if held_out else [])]
+    return rows.select(*kept, *(c.alias(n) for n, c in columns.items()))
 
 
 OOF_SETS = (("app", "channel"), ("app", "channel", "device", "hour", "ip_count", "os"))
@@ -275,49 +181,30 @@ OOF_SETS = (("app", "channel"), ("app", "channel", "device", "hour", "ip_count",
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = store.work_path(spark, data_dir, "stack", "level_one_oof")
-    return store.read_or_build(spark, path, lambda: out_of_fold(spark, data_dir, OOF_SETS))
+    return store.read_or_build(spark, path, lambda: first_layer(all_rows(spark, data_dir), OOF_SETS))
 
 
 def level_one_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per leaf of the feature search, each predicting every
     timeline row (fitted on all labelled rows, as the first stacking layer)."""
-    recs, feats = search_ledger(spark, data_dir)
-    leaves = S.leaves(recs, S.universes(feats)).orderBy("size", "mask").collect()
-    rows = _all_rows(spark, data_dir)
-    labelled = holdout_frame(rows.where(F.col("target").isNotNull())).cache()
-    out = M.filled(rows, list(MODEL_FEATURES))
-    for leaf in leaves:
-        feats_ = sorted(leaf["features"])
-        b, _ = M.fit_with_holdout(spark, labelled, feats_, "target", M.PRESETS["lgbm"], "is_valid",
-                                  _model_dir(spark, data_dir))
-        out = out.withColumn(_column_name("lgbm", feats_), b.probability())
-    keep = [c for c in out.columns if c.startswith("lgbm_")]
-    return out.select("row_id", "sub", "target", *keep)
-
-
-def level_two(spark: SparkSession, data_dir: str, first_layer: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Three presets trained on the first layer's labelled rows (10%
-    stratified holdout), each scoring every row to score."""
-    lab = holdout_frame(first_layer.where(F.col("target").isNotNull())).cache()
-    model_dir = _model_dir(spark, data_dir)
-
-    def fit(name):
-        b, _ = M.fit_with_holdout(spark, lab, list(inputs), "target", M.PRESETS[name], "is_valid", model_dir)
-        return b
-
-    names = ["lgbm", "xgb", "catboost"]
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        boosters = list(pool.map(fit, names))
-    scored = M.filled(first_layer.where(F.col("sub").isNotNull()), list(inputs))
-    return scored.select(F.col("sub").alias("click_id"),
-                         *[b.probability().alias(n) for n, b in zip(names, boosters)])
+    found = sets_found(*run_search(spark, data_dir, MODEL_FEATURES, training_sample(spark, data_dir)))
+    return first_layer(all_rows(spark, data_dir), found, k=0)
+
+
+def second_layer(rows: DataFrame, inputs: Sequence[str]) -> dict[str, Booster]:
+    """Three presets fitted on the first layer's predictions of labelled rows (10% stratified holdout)."""
+    names = list(DEFAULT_WEIGHTS)
+    labelled = holdout_frame(rows.where(F.col("target").isNotNull()))
+    return dict(zip(names, fit_all(labelled, [Fit(n, tuple(inputs), PRESETS[n]) for n in names]), strict=True))
 
 
 def level_two_stack(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = store.work_path(spark, data_dir, "stack", "level_two")
-    oof = out_of_fold_predictions(spark, data_dir)
-    inputs = [_column_name("lgbm", s) for s in OOF_SETS]
-    return store.read_or_build(spark, path, lambda: level_two(spark, data_dir, oof, inputs))
+    def build() -> DataFrame:
+        first = out_of_fold_predictions(spark, data_dir)
+        rows = first.where(F.col("sub").isNotNull())
+        scores = score_all(rows, second_layer(first, [_column_name("lgbm", s) for s in OOF_SETS]))
+        return rows.select(F.col("sub").alias("click_id"), *(c.alias(n) for n, c in scores.items()))
+    return store.read_or_build(spark, store.work_path(spark, data_dir, "stack", "level_two"), build)
 
 
 # Blending and submissions -------------------------------------------------------
@@ -367,34 +254,32 @@ def write_submission(spark: SparkSession, data_dir: str, single_file: bool = Fal
     return read_submission(spark, path)
 
 
-def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+SEARCHED = 6
+
+
+def end_to_end(spark: SparkSession, data_dir: str, searched: int = SEARCHED) -> DataFrame:
     """Raw logs and spec to a written submission, reporting the blend's
-    AUC on the held-out validation rows."""
-    from clickforge.plans import frames, ingest
+    AUC on validation rows that no fit has seen.
+
+    The search takes the ``searched`` built features that separate the classes
+    best on their own: the number of sets doubles with every feature.
+    """
+    ingest.ingest_click_logs(spark, data_dir)
     ingest.validate_click_logs(spark, data_dir)
-    timeline(spark, data_dir)
-    frames.build_features(spark, data_dir)
-    search_ledger(spark, data_dir)
-    oof = out_of_fold_predictions(spark, data_dir)
-    inputs = [_column_name("lgbm", s) for s in OOF_SETS]
-    # Level two is fitted on labelled rows outside the validation split and
-    # scores both the validation rows (for the report) and the rows to score.
-    split = holdout_frame(oof.where(F.col("target").isNotNull()))
-    train_rows = split.where(~F.col("is_valid"))
-    valid_rows = split.where(F.col("is_valid"))
-    lab = holdout_frame(train_rows.drop("is_valid")).cache()
-    names = ["lgbm", "xgb", "catboost"]
-    model_dir = _model_dir(spark, data_dir)
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        boosters = list(pool.map(lambda n: M.fit_with_holdout(spark, lab, inputs, "target", M.PRESETS[n],
-                                                              "is_valid", model_dir)[0], names))
-    wsum = sum(DEFAULT_WEIGHTS[n] for n in names)
-    blended = sum(F.lit(DEFAULT_WEIGHTS[n]) * b.probability() for n, b in zip(names, boosters)) / F.lit(wsum)
-    report = roc_auc(M.filled(valid_rows, inputs).select(blended.alias("score"), F.col("target").alias("y")),
-                     "score", "y")
+    names = [c for c in build_features(spark, data_dir).columns if c != "row_id"]
+    rows = all_rows(spark, data_dir, names)
+    split = holdout_frame(rows.where(F.col("target").isNotNull()).select("row_id", "target"), flag="held_out").drop("target")
+    rows = store.written(rows.join(split, "row_id", "left").fillna(False, "held_out"), "stack-input")
+    sample = store.written(training_sample_frame(rows.where("target IS NOT NULL AND NOT held_out")), "search-sample")
+    alone = models.cross_validated(sample, [[n] for n in names])
+    best = sorted(names, key=lambda n: -max(alone[names.index(n)][0], 0.0))[:searched]
+    sets = sets_found(*run_search(spark, data_dir, sorted(best), sample, "built-features"))
+    first = store.written(first_layer(rows, sets, held_out="held_out"), "first-layer")
+    boosters = second_layer(first.where(~F.col("held_out")), [_column_name("lgbm", s) for s in sets])
+    scores = score_all(first, boosters)
+    blended = sum(F.lit(w) * scores[n] for n, w in DEFAULT_WEIGHTS.items()) / sum(DEFAULT_WEIGHTS.values())
+    report = roc_auc(first.where("held_out").select(blended.alias("score"), F.col("target").alias("y")), "score", "y")
     store.write_table(report, store.work_path(spark, data_dir, "submission_report"))
-    scored = M.filled(oof.where(F.col("sub").isNotNull()), inputs).select(
-        F.col("sub").alias("click_id"), blended.alias("is_attributed"))
     path = store.work_path(spark, data_dir, "submission_end_to_end")
-    write_csv(scored, path)
+    write_csv(first.where(F.col("sub").isNotNull()).select(F.col("sub").alias("click_id"), blended.alias("is_attributed")), path)
     return read_submission(spark, path)

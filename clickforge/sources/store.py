@@ -10,6 +10,7 @@ a rerun would mistake for a result.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +66,11 @@ def read_or_build(spark: SparkSession, path: str, build, partition_by: tuple[str
     if not committed(spark, path):
         write_table(build(), path, partition_by)
     return spark.read.parquet(path)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder of the shared working
+    folder and read it back, so that later jobs start from its rows."""
+    path = f"{checkpoint_dir(df.sparkSession)}/clickforge/intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

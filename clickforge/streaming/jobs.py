@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickforge.operators.boosting import score_all
 from clickforge.operators.delta import neighbour_delta
 from clickforge.operators.spectral import BIN_SECONDS, spread_from_histograms
 from clickforge.operators.trailing import TrailingSpec, trailing_aggregates
@@ -212,13 +213,11 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickforge.functions.time import local_hour, scoring_block
     from clickforge.plans.stacking import click_model
 
-    booster = click_model(spark, data_dir)
+    model = click_model(spark, data_dir)
     out, ckpt = _paths(spark, data_dir, "scoring")
     rows = (arriving(spark, data_dir, "test_clicks", TEST_STREAM_SCHEMA)
             .where(scoring_block("click_time").isNotNull())
             .withColumn("hour", local_hour("click_time")))
-    rows = rows.fillna(0, subset=["app", "device", "os", "channel"]).withColumns(
-        {c: F.col(c).cast("double") for c in booster.features})
-    scored = rows.select("click_id", booster.probability().alias("is_attributed"))
+    scored = rows.select("click_id", score_all(rows, {"chance": model})["chance"].alias("is_attributed"))
     _run(scored.writeStream.format("parquet").option("path", out), ckpt)
     return spark.read.parquet(out)
