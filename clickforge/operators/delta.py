@@ -30,8 +30,13 @@ MISSING_SHIFT = 10
 
 def neighbour_delta(df: DataFrame, keys: Sequence[str], time_col: str, offset: int,
                     name: str, order_cols: Sequence[str] = (), encoding: str = "shifted",
-                    slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Every row of ``df`` with column ``name``: the delta to its neighbour."""
+                    slice_seconds: int = DEFAULT_SLICE_SECONDS, source: DataFrame | None = None) -> DataFrame:
+    """Every row of ``df`` with column ``name``: the delta to its neighbour.
+
+    Where ``df`` already holds computed columns, ``source`` should be the same
+    rows without them: following slices are then looked up in it, and the plan
+    grows by the same amount with every delta.
+    """
     keys = as_list(keys)
     if offset == 0:
         raise ValueError("offset must be non-zero")
@@ -41,23 +46,25 @@ def neighbour_delta(df: DataFrame, keys: Sequence[str], time_col: str, offset: i
     forward = offset < 0
     slice_len = int(slice_seconds)
 
-    rows = df.withColumn("_t", epoch_seconds(time_col))
     # The n-th previous row in ascending order is the n-th next row in the
     # exactly reversed order, so one forward pass serves both directions.
     if forward:
         order = [F.col("_t").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order_cols]
-        rows = rows.withColumn("_slice", F.floor(F.col("_t") / slice_len))
+        index = F.floor(F.col("_t") / slice_len)
     else:
         order = [F.col("_t").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in order_cols]
-        rows = rows.withColumn("_slice", -F.floor(F.col("_t") / slice_len))
+        index = -F.floor(F.col("_t") / slice_len)
 
     part = [*keys, "_slice"]
     w = Window.partitionBy(*part).orderBy(*order)
-    rows = (rows.withColumn("_rn", F.row_number().over(w))
-            .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
-            .withColumn("_in", F.lead("_t", n).over(w)))
 
-    heads = rows.where(all_present(keys) & (F.col("_rn") <= n)).select(*part, "_rn", "_t", "_cnt")
+    def numbered(frame: DataFrame) -> DataFrame:
+        return (frame.withColumn("_t", epoch_seconds(time_col)).withColumn("_slice", index)
+                .withColumn("_rn", F.row_number().over(w))
+                .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part))))
+
+    rows = numbered(df).withColumn("_in", F.lead("_t", n).over(w))
+    heads = numbered(df if source is None else source).where(all_present(keys) & (F.col("_rn") <= n)).select(*part, "_rn", "_t", "_cnt")
     hw = Window.partitionBy(*keys).orderBy("_slice", "_rn")
     nxt = [F.lead("_t", j).over(hw).alias(f"_n{j}") for j in range(1, n + 1)]
     following = (heads.select(*part, "_rn", "_cnt", *nxt)

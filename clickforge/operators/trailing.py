@@ -8,7 +8,7 @@ include those later same-second rows, so frames are assembled from parts:
 
 - counts and sums: a running total up to the row minus the total of rows at
   least ``D`` old (``rangeBetween(unboundedPreceding, -D)``), both linear;
-- extremes and medians: the rows strictly inside ``(t - D, t)``
+- extremes, medians and variances: the rows strictly inside ``(t - D, t)``
   (``rangeBetween(-D + 1, -1)``) merged with the same-second rows up to the
   row (a running frame partitioned by the second as well).
 
@@ -105,11 +105,11 @@ def trailing_aggregates(df: DataFrame, keys: Sequence[str], time_col: str,
             n = count_of(c)
             e = F.when(n > 0, sum_of(c).cast("double") / n)
         elif agg in ("var", "std"):
-            n = count_of(c)
             x = c.cast("double")
-            s1 = F.sum(x).over(running) - F.coalesce(F.sum(x).over(aged), F.lit(0.0))
-            s2 = F.sum(x * x).over(running) - F.coalesce(F.sum(x * x).over(aged), F.lit(0.0))
-            var = F.greatest((n * s2 - s1 * s1) / (n * (n - 1)), F.lit(0.0))
+            (na, ma, va), (nb, mb, vb) = [(F.count(x).over(w), F.coalesce(F.avg(x).over(w), F.lit(0.0)),
+                                           F.coalesce(F.var_pop(x).over(w), F.lit(0.0))) for w in (inside, same)]
+            n, apart = na + nb, ma - mb
+            var = (na * va + nb * vb + apart * apart * na * nb / n) / (n - 1)
             e = F.when(n > 1, var if agg == "var" else F.sqrt(var))
         elif agg == "max":
             e = F.greatest(F.max(c).over(inside), F.max(c).over(same))

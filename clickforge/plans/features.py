@@ -97,8 +97,9 @@ def validate(specs: Iterable[FeatureSpec], columns: Sequence[str]) -> None:
             raise ValueError(f"{s.name}: fourrier needs dt")
 
 
-def compute_family(rows: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
-    """Adds the columns of one family of specs to the timeline rows."""
+def compute_family(rows: DataFrame, specs: Sequence[FeatureSpec], source: DataFrame | None = None) -> DataFrame:
+    """Adds the columns of one family of specs to the timeline rows;
+    ``source`` are the rows before any family was added."""
     first = specs[0]
     keys = list(first.grouped)
     if first.generator == "window" and first.dt is None:
@@ -112,7 +113,8 @@ def compute_family(rows: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
                  for s in specs if s.aggregator in ("max", "min") and s.aggregated}
         return out.withColumns(casts) if casts else out
     if first.generator == "delta":
-        return neighbour_delta(rows, keys, "click_time", int(first.offset), first.name, order_cols=["row_id"])
+        return neighbour_delta(rows, keys, "click_time", int(first.offset), first.name, order_cols=["row_id"],
+                               source=rows.select(*FEATURE_COLUMNS) if source is None else source)
     if first.generator == "fourrier":
         return attach_spread(rows, keys, "click_time", int(first.dt), first.name)
     return _CUSTOM[first.generator](rows, specs)
@@ -131,29 +133,34 @@ def store_path(spark: SparkSession, data_dir: str) -> str:
     return store.work_path(spark, data_dir, "features")
 
 
-def stored_features(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Stored feature name -> table path (only committed tables count).
-    Reads only Parquet footers."""
+def stored_features(spark: SparkSession, data_dir: str, specs: Sequence[FeatureSpec] = ()) -> dict[str, str]:
+    """Stored feature name -> table path (only committed tables count; the
+    table written last wins). Features of ``specs`` that were computed by
+    another definition are left out. Reads only Parquet footers."""
     base = store_path(spark, data_dir)
+    wanted = {s.name: repr(s) for s in specs}
     found: dict[str, str] = {}
+    defined: dict[str, str | None] = {}
     for d in store.list_dirs(spark, base):
         path = f"{base}/{d}"
         if d in ALIASES or not store.committed(spark, path):
             continue
-        for c in spark.read.parquet(path).columns:
-            if c != "row_id" and (c not in found or d == c):
-                found[c] = path
-    return found
+        for field in spark.read.parquet(path).schema:
+            if field.name != "row_id":
+                found[field.name] = path
+                defined[field.name] = field.metadata.get("definition")
+    return {c: path for c, path in found.items() if defined[c] is None or defined[c] == wanted.get(c, defined[c])}
 
 
 def write_feature(spark: SparkSession, data_dir: str, frame: DataFrame, names: Sequence[str],
-                  table: str | None = None) -> str:
+                  table: str | None = None, specs: Sequence[FeatureSpec] = ()) -> str:
     """Write ``(row_id, *names)`` as one stored table, replacing any table of
-    the same name."""
+    the same name. The definitions in ``specs`` are kept with their columns."""
     table = table or (names[0] if len(names) == 1 else
                       "batch-" + hashlib.sha1("+".join(sorted(names)).encode()).hexdigest()[:10])
     path = f"{store_path(spark, data_dir)}/{table}"
-    store.write_table(frame.select("row_id", *names), path)
+    defined = {s.name: {"definition": repr(s)} for s in specs}
+    store.write_table(frame.select("row_id", *[F.col(n).alias(n, metadata=defined.get(n, {})) for n in names]), path)
     return path
 
 
@@ -189,18 +196,18 @@ def build(spark: SparkSession, data_dir: str, specs: Sequence[FeatureSpec]) -> l
     resumes with the kinds still missing."""
     rows = timeline(spark, data_dir)
     validate(specs, rows.columns)
-    have = stored_features(spark, data_dir)
+    have = stored_features(spark, data_dir, specs)
     todo = [s for s in specs if s.name not in have]
     kinds: dict[str, list[FeatureSpec]] = {}
     for s in todo:
         kinds.setdefault(_kind(s), []).append(s)
     done = []
     for kind_specs in kinds.values():
-        frame = rows.select(*FEATURE_COLUMNS)
+        source = frame = rows.select(*FEATURE_COLUMNS)
         for fam in families(kind_specs):
-            frame = compute_family(frame, fam)
+            frame = compute_family(frame, fam, source)
         names = [s.name for s in kind_specs]
-        write_feature(spark, data_dir, frame, names)
+        write_feature(spark, data_dir, frame, names, specs=kind_specs)
         done += names
     return done
 

@@ -32,7 +32,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     All durable outputs of the jobs (feature store, ledgers, stream
     checkpoints, written tables) live below it, so they survive the loss of
-    any executor. A machine-local default is never invented here.
+    any executor. Where the setting is missing, the warehouse folder is used.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)

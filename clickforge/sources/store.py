@@ -17,15 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from clickforge.session import checkpoint_dir
 
 
-def dataset_key(data_dir: str) -> str:
-    """A short stable name for an input folder, so derived tables of
-    different inputs never mix."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _key(*parts: object) -> str:
+    return hashlib.sha1("\n".join(map(str, parts)).encode()).hexdigest()[:12]
+
+
+def input_state(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """Name, time of change, bytes and number of files of each table in a folder."""
+    fs, folder = _fs(spark, data_dir)
+    found = []
+    for entry in fs.listStatus(folder):
+        path, size, files = entry.getPath(), entry.getLen(), 1
+        if entry.isDirectory():
+            inside = fs.getContentSummary(path)
+            size, files = inside.getLength(), inside.getFileCount()
+        found.append((path.getName(), entry.getModificationTime(), size, files))
+    return sorted(found)
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    base = f"{checkpoint_dir(spark)}/clickforge/{dataset_key(data_dir)}"
-    return "/".join([base, *parts])
+    """Where results derived from ``data_dir`` are kept. The folder changes
+    with the input files, so results of older rows are never taken for current
+    ones."""
+    return "/".join([f"{checkpoint_dir(spark)}/clickforge/{_key(data_dir.rstrip('/'), *input_state(spark, data_dir))}", *parts])
+
+
+def stream_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where a stream over ``data_dir`` keeps its progress; stays the same while files arrive."""
+    return "/".join([f"{checkpoint_dir(spark)}/clickforge/{_key(data_dir.rstrip('/'))}", "streams", *parts])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -45,10 +63,12 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, the last changed one last."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    found = [(st.getModificationTime(), st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory()]
+    return [name for _, name in sorted(found)]
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

@@ -28,7 +28,7 @@ from clickforge.operators.trailing import TrailingSpec, trailing_aggregates
 from clickforge.plans import selection as S
 from clickforge.plans.stacking import DEFAULT_WEIGHTS, blend
 from clickforge.sources import store
-from clickforge.sources.tables import DECLARED
+from clickforge.sources.tables import DECLARED, SchemaError, check_declared
 
 LATENESS = "6 hours"
 
@@ -40,9 +40,16 @@ STACK_SCHEMA = "click_id bigint, model string, score double, scored_at timestamp
 
 
 def arriving(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    """Files of one table arriving in ``folder`` (named ``<table>*.parquet``)."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .parquet(folder))
+    """Files of one table arriving in ``folder``: ``<table>*.parquet``, each a
+    file or a folder of part files. A renamed, added or retyped column in any
+    of them is an error."""
+    path = f"{folder.rstrip('/')}/{table}*.parquet"
+    declared = {f.name: f.dataType.simpleString() for f in spark.createDataFrame([], schema).schema}
+    found = spark.read.option("mergeSchema", True).parquet(path)
+    check_declared(found, declared, table)
+    if unknown := set(found.columns) - set(declared):
+        raise SchemaError(f"{table}: undeclared columns {sorted(unknown)}")
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -53,7 +60,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = store.work_path(spark, data_dir, "streams", name)
+    base = store.stream_path(spark, data_dir, name)
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -99,7 +106,7 @@ def _keyed_recompute(spark: SparkSession, data_dir: str, name: str, keys, comput
     ``compute`` for the key groups the batch touched and store their rows
     under the batch id. Each row carries a stable id from its arrival
     (batch id, position) so later versions replace earlier ones."""
-    base = store.work_path(spark, data_dir, "streams", name)
+    base = store.stream_path(spark, data_dir, name)
     arrived, out, ckpt = f"{base}/arrived", f"{base}/output", f"{base}/checkpoint"
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -191,7 +198,7 @@ def stream_search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger records appended as they arrive (a restart's duplicate records
     collapse in the ledger normalisation); each batch recomputes progress of
     the searches it touched."""
-    base = store.work_path(spark, data_dir, "streams", "search_progress")
+    base = store.stream_path(spark, data_dir, "search_progress")
     arrived, out, ckpt = f"{base}/arrived", f"{base}/output", f"{base}/checkpoint"
     features = spark.read.parquet(f"{data_dir.rstrip('/')}/search_features.parquet")
 
@@ -204,7 +211,11 @@ def stream_search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         S.progress_of(recs, S.universes(feats)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     _run(arriving(spark, data_dir, "search_scores", SCORES_SCHEMA).writeStream.foreachBatch(step), ckpt)
-    return _latest(spark, out, ["search_id"])
+    done = _latest(spark, out, ["search_id"])
+    idle = features if done is None else features.join(done, "search_id", "left_anti")
+    none = S.with_status(S.ledger(spark.createDataFrame([], SCORES_SCHEMA), idle))
+    unscored = S.progress_of(none, S.universes(idle))
+    return unscored if done is None else done.unionByName(unscored)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
