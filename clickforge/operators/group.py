@@ -3,10 +3,9 @@
 A group aggregate is computed with ``groupBy(keys).agg(...)`` and joined back
 to the rows on the keys. The aggregation runs map-side first (partial
 aggregates), so a key holding a large share of the rows never lands whole in
-one task; the join back is planned by adaptive execution, which broadcasts
-the aggregate side when its measured size is small and otherwise splits the
-skewed partitions of the row side. Rows with a null key get null: null keys
-never form a group.
+one task. Adaptive execution broadcasts the aggregates for the join back when
+their measured size is small; beyond that, rows are dealt by key, and a hot key
+is one task. Rows with a null key get null: null keys never form a group.
 """
 
 from __future__ import annotations
