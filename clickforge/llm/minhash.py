@@ -5,8 +5,11 @@ in the order of another part of their signatures, so that similar sets, which
 share a longer prefix, stand close together. A set's candidates are its
 neighbours there, the longest common prefix first: in a sparse region these are
 all sets with the shortest useful prefix, in a crowded one the prefix that
-neighbours share is as long as the crowd demands. Signatures only propose
-groups; links are confirmed on the full sets, all pairs within a group.
+neighbours share is as long as the crowd demands. What a crowd puts between two
+similar sets is made up for: within regions that hold more sets than a set has
+neighbours, all signatures are compared, in blocks of bounded size. Signatures
+only propose groups; links are confirmed on the full sets, all pairs within a
+group.
 
 Equal sets are handled as one. A text with fewer words than a shingle is one
 shingle of all of them. Texts without words, and nulls, are alone.
@@ -29,6 +32,8 @@ from clickforge.llm.tables import table, written
 TREES, DEPTH, PREFIX = 16, 6, 3
 #: Neighbours looked at on each side within a tree, and the bytes of a signature that estimate similarity.
 NEIGHBOURS, SKETCH = 32, 48
+#: Signatures of one block when those of a crowded region are compared.
+BLOCK_SIGNATURES = 2048
 #: Standard errors by which an estimate may fall short of the threshold.
 SLACK = 4.5
 #: Most shingles of one block when a group's full sets are compared; every set counts as SET_COST more.
@@ -73,10 +78,14 @@ def signatures(docs: DataFrame, words: int, key: str, text: str) -> DataFrame:
     return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, n_shingles long, sum long, xor long, signature binary")
 
 
+def least_alike(share: float) -> int:
+    """How many hashes of two sketches agree, at the least, when the sets have ``share`` of their union in common."""
+    return int(SKETCH * share - SLACK * np.sqrt(SKETCH * share * (1 - share)))
+
+
 def forest_neighbours(sets: DataFrame, share: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect sets whose signatures are similar enough."""
-    least = int(SKETCH * share - SLACK * np.sqrt(SKETCH * share * (1 - share)))
-    width = 2 * DEPTH
+    """Links ``a``, ``b`` that connect neighbours whose signatures are similar enough."""
+    least, width = least_alike(share), 2 * DEPTH
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     # Every second byte: one of each of the first SKETCH hashes.
     rows = sets.select("id", "signature", tree).select(
@@ -111,6 +120,44 @@ def forest_neighbours(sets: DataFrame, share: float) -> DataFrame:
     return ordered.mapInArrow(run, "a long, b long")
 
 
+def crowded_regions(sets: DataFrame, share: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect similar signatures in regions too crowded for neighbours to cover."""
+    least = least_alike(share)
+    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    region = F.struct("tree", F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * PREFIX})").alias("prefix")).alias("region")
+    rows = sets.select("id", "signature", tree).select("id", region, F.expr(f"substring(signature, 1, {2 * SKETCH})").alias("sketch"))
+    crowds = rows.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > NEIGHBOURS + 1)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        ids, blocks = rows["id"].to_numpy(), rows["block"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(-1, SKETCH)
+        alike = np.zeros((len(ids), len(ids)), np.uint8)
+        for column in np.ascontiguousarray(sketches.T):
+            alike += column[:, None] == column
+        linked = alike >= least
+        if rows["low"].iloc[0] != rows["high"].iloc[0]:
+            linked &= blocks[:, None] != blocks
+        root = first_reachable(linked)
+        other = root != np.arange(len(root))
+        return pd.DataFrame({"a": ids[root[other]], "b": ids[other]})
+
+    pairs = block_pairs(rows.join(crowds.select("region"), "region").withColumn("one", F.lit(1)), "region", "id", "one", BLOCK_SIGNATURES)
+    return pairs.groupBy("region", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row it is connected to."""
+    root = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        if root[i] < 0:
+            root[i], wave = i, np.array([i])
+            while len(wave):
+                wave = np.flatnonzero(linked[wave].any(0) & (root < 0))
+                root[wave] = i
+    return root
+
+
 def similar_sets(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = None) -> np.ndarray:
     """For each set, the first set it is connected to by links of at least ``percent`` similarity.
 
@@ -132,14 +179,7 @@ def similar_sets(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None
     linked = (100 + percent) * common.astype(np.int64) >= percent * (sizes[:, None] + sizes)
     if blocks is not None:
         linked &= blocks[:, None] != blocks
-    root = np.full(len(sets), -1)
-    for i in range(len(sets)):
-        if root[i] < 0:
-            root[i], wave = i, np.array([i])
-            while len(wave):
-                wave = np.flatnonzero(linked[wave].any(0) & (root < 0))
-                root[wave] = i
-    return root
+    return first_reachable(linked)
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
@@ -175,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     rows = written(signatures(docs, words, key, text))
     some = rows.where("n_shingles > 0")
     sets = written(some.groupBy("n_shingles", "sum", "xor").agg(F.min("id").alias("id"), F.first("signature").alias("signature")))
-    groups = connected_components(forest_neighbours(sets, percent / 100))
+    groups = connected_components(forest_neighbours(sets, percent / 100).union(crowded_regions(sets, percent / 100)))
     links = connected_components(confirmed_links(docs, groups, words, percent, key, text))
     # Read back from files, so that a set held by very many texts is a partition that can be split.
     found = written(sets.drop("signature").join(links, "id", "left").select("n_shingles", "sum", "xor", F.coalesce("component", "id").alias("component_id")))

@@ -43,6 +43,14 @@ def test_sets_compared_in_several_blocks_give_the_same_groups(docs, rows, monkey
     assert sorted(minhash.near_duplicate_groups(docs, 3, 85).collect()) == sorted(whole)
 
 
+@pytest.mark.parametrize("most", [2048, 20])
+def test_similar_sets_are_found_behind_a_crowd(docs, rows, monkeypatch, most):
+    # Too few neighbours to reach across a region: what they miss, the crowded regions must hold.
+    monkeypatch.setattr(minhash, "NEIGHBOURS", 0)
+    monkeypatch.setattr(minhash, "BLOCK_SIGNATURES", most)
+    test_near_duplicates_match_all_pairs(docs, rows, 3, 85)
+
+
 def removed(rows, length):
     seen, out = set(), {}
     for i, text in sorted(rows):
