@@ -33,7 +33,7 @@ TREES, DEPTH, PREFIX = 16, 6, 3
 #: Neighbours looked at on each side within a tree, and the bytes of a signature that estimate similarity.
 NEIGHBOURS, SKETCH = 32, 48
 #: Signatures of one block when those of a crowded region are compared.
-BLOCK_SIGNATURES = 2048
+BLOCK_SIGNATURES = 16384
 #: Standard errors by which an estimate may fall short of the threshold.
 SLACK = 4.5
 #: Most shingles of one block when a group's full sets are compared; every set counts as SET_COST more.
@@ -130,15 +130,8 @@ def crowded_regions(sets: DataFrame, share: float) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
-        ids, blocks = rows["id"].to_numpy(), rows["block"].to_numpy()
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(-1, SKETCH)
-        alike = np.zeros((len(ids), len(ids)), np.uint8)
-        for column in np.ascontiguousarray(sketches.T):
-            alike += column[:, None] == column
-        linked = alike >= least
-        if rows["low"].iloc[0] != rows["high"].iloc[0]:
-            linked &= blocks[:, None] != blocks
-        root = first_reachable(linked)
+        ids = rows["id"].to_numpy()
+        root = first_alike(np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(-1, SKETCH), least)
         other = root != np.arange(len(root))
         return pd.DataFrame({"a": ids[root[other]], "b": ids[other]})
 
@@ -146,15 +139,24 @@ def crowded_regions(sets: DataFrame, share: float) -> DataFrame:
     return pairs.groupBy("region", "low", "high").applyInPandas(compare, "a long, b long")
 
 
-def first_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row it is connected to."""
-    root = np.full(len(linked), -1)
-    for i in range(len(linked)):
-        if root[i] < 0:
-            root[i], wave = i, np.array([i])
-            while len(wave):
-                wave = np.flatnonzero(linked[wave].any(0) & (root < 0))
-                root[wave] = i
+def first_alike(sketches: np.ndarray, least: int) -> np.ndarray:
+    """For each sketch, the first one it is connected to by pairs that agree in ``least`` hashes or more.
+
+    A sketch that has been reached is never compared as a target again, so a
+    crowd of near-copies costs little more than one pass over it.
+    """
+    columns = np.ascontiguousarray(sketches.T)
+    root, left = np.arange(len(sketches)), np.arange(len(sketches))
+    while len(left):
+        first, wave, left = left[0], left[:1], left[1:]
+        while len(wave) and len(left):
+            part, wave = wave[:64], wave[64:]
+            common = np.zeros((len(part), len(left)), np.uint8)
+            for column in columns:
+                common += column[part][:, None] == column[left]
+            reached = (common >= least).any(0)
+            root[left[reached]] = first
+            wave, left = np.concatenate([wave, left[reached]]), left[~reached]
     return root
 
 
@@ -179,7 +181,14 @@ def similar_sets(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None
     linked = (100 + percent) * common.astype(np.int64) >= percent * (sizes[:, None] + sizes)
     if blocks is not None:
         linked &= blocks[:, None] != blocks
-    return first_reachable(linked)
+    root = np.full(len(sets), -1)
+    for i in range(len(sets)):
+        if root[i] < 0:
+            root[i], wave = i, np.array([i])
+            while len(wave):
+                wave = np.flatnonzero(linked[wave].any(0) & (root < 0))
+                root[wave] = i
+    return root
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
