@@ -3,9 +3,10 @@
 A group aggregate is computed with ``groupBy(keys).agg(...)`` and joined back
 to the rows on the keys. The aggregation runs map-side first (partial
 aggregates), so a key holding a large share of the rows never lands whole in
-one task. Adaptive execution broadcasts the aggregates for the join back when
-their measured size is small; beyond that, rows are dealt by key, and a hot key
-is one task. Rows with a null key get null: null keys never form a group.
+one task. For the join back, the aggregates of the ``HOT_GROUPS`` largest groups are
+broadcast and their rows dealt evenly; the other rows are dealt by key, and none
+of those keys holds more than one row in ``HOT_GROUPS``. Rows with a null key get
+null: null keys never form a group.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickforge.functions.keys import all_present, as_list
+from clickforge.functions.keys import all_present, any_null, as_list
 
 GROUP_AGGREGATORS = ("count", "sum", "mean", "min", "max", "std", "var", "median",
                      "nunique", "first", "last")
+HOT_GROUPS = 1000
 
 
 @dataclass(frozen=True)
@@ -106,5 +108,17 @@ def attach_group_stats(df: DataFrame, keys: Sequence[str], specs: Sequence[Group
     null key). Counts of an empty selection stay counts: a group always has
     at least the row itself."""
     keys = as_list(keys)
-    stats = group_stats(df, keys, specs, order_col)
-    return df.join(stats, on=keys, how="left")
+    names = [s.name for s in specs]
+    stats = group_stats(df, keys, [*specs, GroupSpec("_rows", "count")], order_col)
+    hot = (stats.orderBy(F.desc("_rows"), *keys).limit(HOT_GROUPS)
+           .select(*keys, F.struct(*names).alias("_hot")))
+    # Not a constant: the join would no longer deal rows by it.
+    part = F.pmod(F.xxhash64(*keys), F.lit(1 << 20))
+    rest = stats.select(*keys, part.alias("_part"), F.struct(*names).alias("_rest"))
+    # Rows that need no join by key match no part of it and spread over all tasks.
+    settled = F.col("_hot").isNotNull() | any_null(keys)
+    spread = F.when(settled, -1 - F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20))).otherwise(part)
+    rows = df.join(F.broadcast(hot), on=keys, how="left").withColumn("_part", spread)
+    return (rows.join(rest, on=[*keys, "_part"], how="left")
+            .select(*keys, *[c for c in df.columns if c not in keys],
+                    *[F.coalesce(F.col("_hot")[n], F.col("_rest")[n]).alias(n) for n in names]))

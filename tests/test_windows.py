@@ -75,3 +75,21 @@ def test_trailing_extremes_and_median(spark):
     assert got[2] == (9, 5.0, 5.0)
     assert got[3] == (4, 2.5, 2.5)   # frame (1, 61]: rows 2 and 3
     assert got[4] == (8, 4.0, 13 / 3)
+
+
+def test_rows_of_a_hot_group_spread_over_tasks(spark):
+    # One key holds four fifths of the rows, and nothing is small enough to broadcast unasked.
+    df = spark.range(20000).withColumn("ip", F.when(F.col("id") % 5 > 0, F.lit(-1)).otherwise(F.col("id")))
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in off}
+    try:
+        for k, v in off.items():
+            spark.conf.set(k, v)
+        out = attach_group_stats(df, ["ip"], [GroupSpec("n", "count"), GroupSpec("top", "max", "id")])
+        tasks = out.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("rows"), F.sum("n")).collect()
+        assert out.where("n <> if(ip = -1, 16000, 1) or top <> if(ip = -1, 19999, id)").count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(t.rows for t in tasks) == 20000
+    assert max(t.rows for t in tasks) < 2 * 20000 / len(tasks) and len(tasks) > 4
