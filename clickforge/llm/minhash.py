@@ -224,7 +224,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     rows = written(signatures(docs, words, key, text))
     some = rows.where("n_shingles > 0")
     sets = written(some.groupBy("n_shingles", "sum", "xor").agg(F.min("id").alias("id"), F.first("signature").alias("signature")))
-    groups = connected_components(forest_neighbours(sets, percent / 100).union(crowded_regions(sets, percent / 100)))
+    # Written, so that their size is known before they are joined: few groups need no shuffle of all texts.
+    groups = written(connected_components(forest_neighbours(sets, percent / 100).union(crowded_regions(sets, percent / 100))))
     links = connected_components(confirmed_links(docs, groups, words, percent, key, text))
     # Read back from files, so that a set held by very many texts is a partition that can be split.
     found = written(sets.drop("signature").join(links, "id", "left").select("n_shingles", "sum", "xor", F.coalesce("component", "id").alias("component_id")))
