@@ -84,45 +84,44 @@ def cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
 LEDGER = "search_id long, model string, step long, features array<string>, score double"
 
 
-def _first_stop(spark: SparkSession, before: DataFrame, new: list[tuple], features: Sequence[str], threshold: float, number: int) -> int | None:
-    """The first of the new records after which the search may stop.
-
-    Every prefix of the records is looked at as a search of its own, all in one job.
-    """
-    steps = [r[2] for r in new]
-    records = before.select("model", "step", "features", "score", "recorded_at").unionByName(
-        spark.createDataFrame(new, LEDGER).drop("search_id").withColumn("recorded_at", F.current_timestamp()))
-    known = records.select(F.explode(F.array(*map(F.lit, steps))).alias("search_id"), "*").where("step <= search_id")
-    named = spark.createDataFrame([(s, "lgbm", f, i, 0) for s in steps for i, f in enumerate(features)],
-                                  "search_id long, model string, feature string, bit int, added_step long")
-    progress = S.progress_of(S.with_status(S.ledger(known, named)), S.universes(named), threshold, number)
-    return progress.where("stop").agg(F.min("search_id")).first()[0]
+#: Sets scored in one job; what a stopped search loses at most.
+SETS_AT_ONCE = 200
 
 
 def run_search(spark: SparkSession, data_dir: str, features: Sequence[str], sample: DataFrame, name: str = "lgbm-1", search_id: int = 1,
                model: str = "lgbm", threshold: float = S.STOP_THRESHOLD, number: int = S.STOP_NUMBER) -> tuple[DataFrame, DataFrame]:
     """Score candidate sets until the stop condition holds or none remain; returns the ledger and the features' bits.
 
-    All candidates of the smallest size are fitted in one job. Their scores are
-    known together and recorded in the order of their masks up to the one with
-    which the search may stop. A stopped search goes on from its ledger.
+    Candidates of the smallest size are fitted together, ``SETS_AT_ONCE`` in one
+    job, and recorded in the order of their masks up to the one with which the
+    search may stop. A stopped search goes on from its ledger. Progress is
+    complete exactly when no candidate remains, so sets that were never scored
+    need not be counted, and the number of features is not limited by them.
     """
     path = store.work_path(spark, data_dir, "search", name)
     named = spark.createDataFrame([(search_id, model, f, i, 0) for i, f in enumerate(features)],
                                   "search_id long, model string, feature string, bit int, added_step long")
     schema, universe = f"{LEDGER}, recorded_at timestamp", S.universes(named)
+    bits = {f: 1 << i for i, f in enumerate(features)}
+    high, last, above = S.HighLeaves(sum(bits.values()), threshold), 0, 0
     while True:
         scores = spark.read.schema(schema).parquet(path) if store.exists(spark, path) else spark.createDataFrame([], schema)
-        records = S.with_status(S.ledger(scores, named))
-        found = S.candidates_of(records, universe).orderBy("size", "mask").collect()
-        if not found or S.progress_of(records, universe, threshold, number).first()["stop"]:
+        for r in scores.where(F.col("step") > last).orderBy("step").collect():
+            last, above = r["step"], high.add(sum(bits[f] for f in r["features"]), r["score"])
+        if above >= number:
+            return scores, named
+        found = S.candidates_of(S.with_status(S.ledger(scores, named)), universe).orderBy("size", "mask").limit(SETS_AT_ONCE).collect()
+        if not found:
             return scores, named
         found = [c for c in found if c["size"] == found[0]["size"]]
-        last = scores.agg(F.max("step")).first()[0] or 0
         values = models.cross_validated(sample, [c["features"] for c in found], model)
-        new = [(search_id, model, last + i + 1, list(c["features"]), None if auc != auc else auc) for i, (c, (auc, _)) in enumerate(zip(found, values, strict=True))]
-        stop = _first_stop(spark, scores, new, features, threshold, number)
-        new = [r for r in new if stop is None or r[2] <= stop]
+        new = []
+        for c, (auc, _) in zip(found, values, strict=True):
+            last, score = last + 1, None if auc != auc else auc
+            new.append((search_id, model, last, list(c["features"]), score))
+            above = high.add(c["mask"], score)
+            if above >= number:
+                break
         spark.createDataFrame(new, LEDGER).withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(path)
 
 
@@ -254,16 +253,10 @@ def write_submission(spark: SparkSession, data_dir: str, single_file: bool = Fal
     return read_submission(spark, path)
 
 
-SEARCHED = 6
-
-
-def end_to_end(spark: SparkSession, data_dir: str, searched: int = SEARCHED) -> DataFrame:
+def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw logs and spec to a written submission, reporting the blend's
-    AUC on validation rows that no fit has seen.
-
-    The search takes the ``searched`` built features that separate the classes
-    best on their own: the number of sets doubles with every feature.
-    """
+    AUC on validation rows that no fit has seen. The search takes every built
+    feature."""
     ingest.ingest_click_logs(spark, data_dir)
     ingest.validate_click_logs(spark, data_dir)
     names = [c for c in build_features(spark, data_dir).columns if c != "row_id"]
@@ -271,9 +264,7 @@ def end_to_end(spark: SparkSession, data_dir: str, searched: int = SEARCHED) ->
     split = holdout_frame(rows.where(F.col("target").isNotNull()).select("row_id", "target"), flag="held_out").drop("target")
     rows = store.written(rows.join(split, "row_id", "left").fillna(False, "held_out"), "stack-input")
     sample = store.written(training_sample_frame(rows.where("target IS NOT NULL AND NOT held_out")), "search-sample")
-    alone = models.cross_validated(sample, [[n] for n in names])
-    best = sorted(names, key=lambda n: -max(alone[names.index(n)][0], 0.0))[:searched]
-    sets = sets_found(*run_search(spark, data_dir, sorted(best), sample, "built-features"))
+    sets = sets_found(*run_search(spark, data_dir, names, sample, "built-features"))
     first = store.written(first_layer(rows, sets, held_out="held_out"), "first-layer")
     boosters = second_layer(first.where(~F.col("held_out")), [_column_name("lgbm", s) for s in sets])
     scores = score_all(first, boosters)

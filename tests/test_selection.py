@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clickforge.plans import selection as S
+from clickforge.plans import stacking
 
 SCORES = [("a", 0.70), ("b", 0.80), ("c", 0.60), ("ab", 0.75), ("ac", 0.72), ("bc", 0.80)]
 
@@ -50,3 +51,23 @@ def test_candidates(spark):
     assert _names(S.candidates_of(recs, uni)) == ["ab", "ac", "bc"]
     recs, uni = _frames(spark, 6)
     assert _names(S.candidates_of(recs, uni)) == []
+
+
+def test_leaves_above_a_threshold_are_counted_at_every_step():
+    for threshold, counts in [(0.71, [0, 0, 0, 0, 1, 2]), (0.72, [0, 0, 0, 0, 0, 1])]:
+        high = S.HighLeaves(0b111, threshold)
+        assert [high.add(sum(1 << "abc".index(f) for f in name), score) for name, score in SCORES] == counts
+
+
+def test_search_finds_features_that_help_only_together(spark, tmp_path, monkeypatch):
+    # 40 features. Two of them, useless alone, tell the classes apart together; every other one spoils a set.
+    features = [f"f{i:02}" for i in range(40)]
+
+    def score(names):
+        return 0.9 if set(names) == {"f07", "f31"} else 0.5 - 0.01 * (len(names) - 1)
+
+    monkeypatch.setattr(stacking.models, "cross_validated", lambda sample, sets, model: [(score(s), 1) for s in sets])
+    scores, named = stacking.run_search(spark, str(tmp_path), features, None)
+    assert ("f07", "f31") in stacking.sets_found(scores, named)
+    again, _ = stacking.run_search(spark, str(tmp_path), features, None)
+    assert again.count() == scores.count() == scores.select("features").distinct().count()
