@@ -149,6 +149,15 @@ def test_license_phrases_match_a_plain_search(spark, rows):
     assert found[10_003].labels == "cc-by-nc" and found[10_002].labels == "apache"
 
 
+def test_license_statements_may_have_a_word_put_in(spark):
+    cases = {"Licensed under a CC BY-NC 4.0 license": "cc-by-nc", "Licensed under CC BY-SA": "cc-by-sa", "CC BY, CC BY, CC BY, CC BY": "",
+             "licensed under cc by nc by nc": "cc-by-nc", "the GNU Lesser General Public License": "gpl,lgpl", "by nc cc by under cc licensed under": "",
+             "Permission is granted, free of charge, to any person obtaining one copy": "mit", "any person obtaining a copy": ""}
+    docs = spark.createDataFrame(list(enumerate(cases)), SCHEMA)
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs, licenses.template_pairs(spark)).collect()}
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rng = __import__("random").Random(2)
     # Made-up languages: each has syllables of its own beside shared ones.
