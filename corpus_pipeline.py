@@ -15,9 +15,18 @@ from clickforge.llm.tables import table, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told."""
-    found = language.identify(docs, language.fit_languages(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Keep texts that hold a letter and note the language that each is in.
+
+    A clear prediction replaces the given language; an ambiguous one only fills
+    a gap. Without any given language there is nothing to learn from, and
+    ``lang`` stays empty.
+    """
+    model = language.fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
+    clear = F.when(~F.col("ambiguous"), F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce(clear, "lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

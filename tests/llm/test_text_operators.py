@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickforge.llm import decontamination, language, licenses, minhash, quality, repeats, sharding
 from tests.llm.rows import PLAIN_WORDS, documents, sentence, smallest_reachable, words
 
@@ -158,6 +160,16 @@ def test_license_statements_may_have_a_word_put_in(spark):
     assert {text: found[i] for i, text in enumerate(cases)} == cases
 
 
+def test_language_stage_keeps_unlabelled_texts_and_fills_gaps(spark):
+    # Made-up texts in two made-up languages.
+    texts = [(i, ("kati moka tika " if i % 2 else "schrung eisch ungei ") * 8, "aa" if i % 2 else "bb") for i in range(40)]
+    rows = [(i, text, lang if i < 30 else None) for i, text, lang in texts] + [(90, "12 !?", None), (91, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", lang string")
+    assert {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {i: lang for i, _, lang in texts}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()} == set(range(40))
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rng = __import__("random").Random(2)
     # Made-up languages: each has syllables of its own beside shared ones.
