@@ -150,9 +150,18 @@ def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
     choice = {r["column"]: r["narrow_type"] for r in ranges.collect()}
     store.write_table(df.select(*[F.col(c).cast(choice.get(c, None) or df.schema[c].dataType.simpleString())
                                   .alias(c) for c in df.columns]), path)
+    restored = restore_types(spark.read.parquet(path), {f.name: f.dataType.simpleString() for f in df.schema})
+    if _fingerprint(restored) != _fingerprint(df):
+        raise ValueError(f"the narrowed clicks in {path} differ from those in {data_dir}")
     return ranges.select("column", "min_value", "max_value", "narrow_type")
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """Number of rows, and per column the values there are and the sum of their hashes, which also differ by type."""
+    return tuple(df.agg(F.count(F.lit(1)), *(F.count(c) for c in df.columns),
+                        *(F.sum(F.xxhash64(c).cast("decimal(38,0)")) for c in df.columns)).first())
+
+
 def restore_types(df: DataFrame, declared: dict[str, str]) -> DataFrame:
     """Cast narrowed columns back to their declared types."""
     return df.select(*[F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c) for c in df.columns])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickforge.operators.boosting import Preset, fit_trees
 from clickforge.operators.delta import neighbour_delta
 from clickforge.operators.trailing import TrailingSpec, trailing_aggregates
-from clickforge.plans import features
+from clickforge.plans import features, ingest
 from clickforge.sources import store
 from clickforge.sources.text import read_click_archives
 from clickforge.streaming import jobs
@@ -104,3 +104,11 @@ def test_trees_find_a_planted_signal_and_no_other():
     chance = planted.probability(values)
     assert chance.min() >= 0 and chance.max() <= 1
     assert len({*planted.probability(np.repeat(values[:1], 5, axis=0))}) == 1
+
+
+def test_narrowed_clicks_are_read_back_and_compared(spark, small_dir, monkeypatch):
+    assert ingest.narrow_types(spark, small_dir).count() == 6
+    write = ingest.store.write_table
+    monkeypatch.setattr(ingest.store, "write_table", lambda df, path: write(df.withColumn("app", F.lit(1).cast("smallint")), path))
+    with pytest.raises(ValueError, match="differ"):
+        ingest.narrow_types(spark, small_dir)
