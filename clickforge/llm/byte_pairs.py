@@ -17,7 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -114,7 +114,7 @@ class BytePairCodec:
     token where a text holds them; otherwise they are ordinary text.
     """
 
-    REMEMBERED, LONGEST = 500_000, 48
+    REMEMBERED, LONGEST = 300_000, 48
 
     def __init__(self, spec: str, special: bool = True):
         fields = json.loads(spec)
@@ -141,7 +141,7 @@ class BytePairCodec:
         tokens = [b""] * size
         for token, i in ids.items():
             tokens[i] = bytes(map(self._byte_of.__getitem__, token))
-        self._automaton = TokenAutomaton(tokens)
+        self._mergeable = list(tokens)
         for t in added:
             tokens[t["id"]] = t["content"].encode()
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
@@ -152,6 +152,10 @@ class BytePairCodec:
         self._words: dict[bytes, bytes] = {}
         self._known: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
 
+    @cached_property
+    def _automaton(self) -> TokenAutomaton:
+        return TokenAutomaton(self._mergeable)  # not needed to decode
+
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the bytes of two tokens in order of rank gives the two tokens again, for many pairs."""
         pairs = left << 32 | right
