@@ -107,6 +107,21 @@ class TokenAutomaton:
         return longest
 
 
+class TokenBytes:
+    """All tokens' bytes in one array, read by offset."""
+
+    def __init__(self, tokens: list[bytes]):
+        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array([len(t) for t in tokens], dtype=np.int64)
+        self._offsets = np.cumsum(self.lengths) - self.lengths
+
+    def joined(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self._offsets[ids] - ends + lengths, lengths) + np.arange(ends[-1] if len(ids) else 0)
+        return self._bytes[places].tobytes()
+
+
 class BytePairCodec:
     """Encodes and decodes with one byte-level tokenizer file.
 
@@ -144,10 +159,8 @@ class BytePairCodec:
         self._mergeable = list(tokens)
         for t in added:
             tokens[t["id"]] = t["content"].encode()
-        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        #: Bytes of each token, and where they start in the table of all tokens' bytes.
-        self.lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-        self._offsets = np.cumsum(self.lengths) - self.lengths
+        self.table = TokenBytes(tokens)
+        self.lengths = self.table.lengths
 
         self._words: dict[bytes, bytes] = {}
         self._known: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
@@ -289,15 +302,8 @@ class BytePairCodec:
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]
 
-    def decode_bytes(self, ids: np.ndarray) -> bytes:
-        """The bytes of all ids, read from the table of tokens by offset."""
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        places = np.repeat(self._offsets[ids] - ends + lengths, lengths) + np.arange(ends[-1] if len(ids) else 0)
-        return self._bytes[places].tobytes()
-
     def decode(self, ids: np.ndarray) -> str:
-        return self.decode_bytes(ids).decode("utf-8", "replace")
+        return self.table.joined(ids).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
