@@ -5,36 +5,32 @@ the n-th next row and ``offset = n`` at the n-th previous one. The default
 encoding is ``(t_neighbour - t) + 10``, or 0 when there is no such neighbour;
 ``encoding='raw'`` gives the signed difference, or null.
 
-Skew: instead of one window per key group (one task for a hot key), rows are
-partitioned by ``(keys, time slice)``. ``lead`` inside a slice answers every
-row that has ``n`` successors in its slice; the remaining rows take their
-neighbour from a small table holding, per ``(keys, slice)``, the first ``n``
-times of the slices that follow. That table is built from at most ``n`` rows
-per slice and joined back on ``(keys, slice)``, the partitioning the window
-already has.
+A neighbour is in the same second or in one of the next ``n`` occupied seconds.
+Each key group therefore gets a list of its occupied seconds with their numbers
+of rows, which is as long as the log's time span at most, however many rows the
+group has. Rows are dealt by key and second and ranked only among those of their
+own second, so one busy hour of one key runs in many tasks.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickforge.functions.keys import all_present, as_list
 from clickforge.functions.time import epoch_seconds
 
-DEFAULT_SLICE_SECONDS = 3600
 MISSING_SHIFT = 10
 
 
-def neighbour_delta(df: DataFrame, keys: Sequence[str], time_col: str, offset: int,
-                    name: str, order_cols: Sequence[str] = (), encoding: str = "shifted",
-                    slice_seconds: int = DEFAULT_SLICE_SECONDS, source: DataFrame | None = None) -> DataFrame:
+def neighbour_delta(df: DataFrame, keys: Sequence[str], time_col: str, offset: int, name: str, order_cols: Sequence[str] = (),
+                    encoding: str = "shifted", source: DataFrame | None = None) -> DataFrame:
     """Every row of ``df`` with column ``name``: the delta to its neighbour.
 
     Where ``df`` already holds computed columns, ``source`` should be the same
-    rows without them: following slices are then looked up in it, and the plan
+    rows without them: occupied seconds are then looked up in it, and the plan
     grows by the same amount with every delta.
     """
     keys = as_list(keys)
@@ -42,47 +38,33 @@ def neighbour_delta(df: DataFrame, keys: Sequence[str], time_col: str, offset: i
         raise ValueError("offset must be non-zero")
     if encoding not in ("shifted", "raw"):
         raise ValueError(f"unknown encoding {encoding!r}")
-    n = abs(int(offset))
-    forward = offset < 0
-    slice_len = int(slice_seconds)
-
-    # The n-th previous row in ascending order is the n-th next row in the
-    # exactly reversed order, so one forward pass serves both directions.
-    if forward:
-        order = [F.col("_t").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order_cols]
-        index = F.floor(F.col("_t") / slice_len)
-    else:
-        order = [F.col("_t").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in order_cols]
-        index = -F.floor(F.col("_t") / slice_len)
-
-    part = [*keys, "_slice"]
-    w = Window.partitionBy(*part).orderBy(*order)
-
-    def numbered(frame: DataFrame) -> DataFrame:
-        return (frame.withColumn("_t", epoch_seconds(time_col)).withColumn("_slice", index)
-                .withColumn("_rn", F.row_number().over(w))
-                .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part))))
-
-    rows = numbered(df).withColumn("_in", F.lead("_t", n).over(w))
-    heads = numbered(df if source is None else source).where(all_present(keys) & (F.col("_rn") <= n)).select(*part, "_rn", "_t", "_cnt")
-    hw = Window.partitionBy(*keys).orderBy("_slice", "_rn")
-    nxt = [F.lead("_t", j).over(hw).alias(f"_n{j}") for j in range(1, n + 1)]
-    following = (heads.select(*part, "_rn", "_cnt", *nxt)
-                 .where(F.col("_rn") == F.least(F.col("_cnt"), F.lit(n)))
-                 .drop("_rn", "_cnt"))
-
-    joined = rows.join(following, on=part, how="left")
-    remaining = F.col("_cnt") - F.col("_rn")
-    pick = F.col("_in")
-    for j in range(1, n + 1):
-        pick = F.when(remaining == n - j, F.col(f"_n{j}")).otherwise(pick)
-    diff = pick - F.col("_t")
+    n, forward = abs(int(offset)), offset < 0
+
+    def ordered(column: str) -> Column:
+        return F.col(column).asc_nulls_first() if forward else F.col(column).desc_nulls_last()
+
+    seconds = ((df if source is None else source).where(all_present(keys)).groupBy(*keys, epoch_seconds(time_col).alias("_t"))
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    by_time = Window.partitionBy(*keys).orderBy(ordered("_t"))
+    following = seconds.select(*keys, "_t", "_rows", *[F.lead(c, i).over(by_time).alias(f"{c}{i}") for c in ("_t", "_rows") for i in range(1, n + 1)])
+
+    def beyond(place: int) -> Column:
+        """The time of the row that comes so many places after this second."""
+        seen, found = F.lit(0), []
+        for i in range(1, n + 1):
+            seen = seen + F.col(f"_rows{i}")
+            found.append(F.when(seen >= place, F.col(f"_t{i}")))
+        return F.coalesce(*found)
+
+    following = following.select(*keys, "_t", "_rows", F.array(*[beyond(i) for i in range(1, n + 1)]).alias("_beyond"))
+    rank = F.row_number().over(Window.partitionBy(*keys, "_t").orderBy(*[ordered(c) for c in order_cols or ["_t"]]))
+    rows = df.withColumn("_t", epoch_seconds(time_col)).join(following, [*keys, "_t"], "left").withColumn("_left", F.col("_rows") - rank)
+    neighbour = F.when(F.col("_left") >= n, F.col("_t")).otherwise(F.get("_beyond", (F.lit(n - 1) - F.col("_left")).cast("int")))
+    value = neighbour - F.col("_t")
     if encoding == "shifted":
-        value = F.coalesce(diff, F.lit(-MISSING_SHIFT)) + MISSING_SHIFT
-    else:
-        value = diff
-    out = joined.withColumn(name, F.when(all_present(keys), value))
-    return out.drop("_t", "_slice", "_rn", "_cnt", "_in", *[f"_n{j}" for j in range(1, n + 1)])
+        value = F.coalesce(value, F.lit(-MISSING_SHIFT)) + MISSING_SHIFT
+    out = rows.withColumn(name, F.when(all_present([*keys, "_t"]), value))
+    return out.select(*df.columns, *([] if name in df.columns else [name]))
 
 
 def delta_name(keys: Sequence[str], offset: int) -> str:

@@ -3,21 +3,17 @@
 For a row at epoch second ``t`` the frame holds the rows of its key group
 with time in ``(t - D, t]`` that come at or before it in the group order
 ``(t, *order_cols)``: a row exactly ``D`` seconds old is out, and so is a
-later row of the same second. A plain ``rangeBetween(-D + 1, 0)`` would
-include those later same-second rows, so frames are assembled from parts:
-
-- counts and sums: a running total up to the row minus the total of rows at
-  least ``D`` old (``rangeBetween(unboundedPreceding, -D)``), both linear;
-- extremes, medians and variances: the rows strictly inside ``(t - D, t)``
-  (``rangeBetween(-D + 1, -1)``) merged with the same-second rows up to the
-  row (a running frame partitioned by the second as well).
-
-Skew: a window puts its whole partition in one task, so rows are partitioned
-by ``(keys, time slice)`` instead of ``keys``. Each slice is ``S >= D``
-seconds long and also receives a copy of the previous slice's last ``D``
-seconds as read-only margin rows, which is all any of its rows can see. A hot
-key is thereby split into as many tasks as it has slices, at the cost of
-copying a ``D / S`` share of the rows.
+later row of the same second.
+
+Rows are first summed up per key and second, so the work that follows depends
+on the number of occupied seconds, however many rows one key has. Time is cut
+into blocks of ``D`` seconds. The part of a frame before its own second is then
+the end of one block and the beginning of the next: a running aggregate
+backwards through the first and one forwards through the second, both linear.
+A task sees at most ``2 * D`` seconds of a key at once. Only the rows of one key
+and one second are put in order.
+
+Medians keep a histogram of values per second in place of the sums.
 """
 
 from __future__ import annotations
@@ -33,8 +29,6 @@ from clickforge.functions.time import epoch_seconds
 
 TRAILING_AGGREGATORS = ("count", "sum", "mean", "min", "max", "var", "std", "median")
 
-DEFAULT_SLICE_SECONDS = 3600
-
 
 @dataclass(frozen=True)
 class TrailingSpec:
@@ -44,21 +38,85 @@ class TrailingSpec:
     column: str | None = None
 
 
-def _median_of_sorted(arr: Column) -> Column:
-    n = F.size(arr)
-    lo = F.element_at(arr, ((n + 1) / 2).cast("int"))
-    hi = F.element_at(arr, (n / 2 + 1).cast("int"))
-    return F.when(n > 0, (lo.cast("double") + hi.cast("double")) / 2)
+@dataclass(frozen=True)
+class _Part:
+    """A mergeable aggregate of a value, by which a frame is put together."""
+    name: str
+    kind: str
+    value: Column
+
+    def total(self) -> Column:
+        return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](self.value)
+
+    def merged(self, a: Column, b: Column) -> Column:
+        if self.kind == "sum":
+            return F.coalesce(a + b, a, b)
+        return (F.least if self.kind == "min" else F.greatest)(a, b)
 
 
-def trailing_aggregates(df: DataFrame, keys: Sequence[str], time_col: str,
-                        window_seconds: int, specs: Sequence[TrailingSpec],
-                        order_cols: Sequence[str] = (),
-                        slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Every row of ``df`` with the requested trailing aggregates (null for a
-    null key)."""
+def _parts(specs: Sequence[TrailingSpec], centres: dict[str, float]) -> list[_Part]:
+    found: dict[str, _Part] = {}
+    for s in specs:
+        c = F.lit(1) if s.column is None else F.col(s.column)
+        wanted = {"count": ["n"], "mean": ["n", "s"], "sum": ["s"], "var": ["n", "d", "q"], "std": ["n", "d", "q"],
+                  "min": ["min"], "max": ["max"], "median": []}[s.aggregator]
+        apart = c.cast("double") - centres.get(s.column, 0.0)
+        values = {"n": ("sum", F.when(c.isNotNull(), 1).otherwise(0)), "s": ("sum", c), "d": ("sum", apart), "q": ("sum", apart * apart),
+                  "min": ("min", c), "max": ("max", c)}
+        for w in wanted:
+            name = f"_{w}_{s.column or ''}"
+            found[name] = _Part(name, *values[w])
+    return list(found.values())
+
+
+def _value(spec: TrailingSpec) -> Column:
+    """The aggregate from its merged parts."""
+    def part(kind: str) -> Column:
+        return F.col(f"_{kind}_{spec.column or ''}")
+
+    agg = spec.aggregator
+    if agg == "count":
+        return part("n")
+    if agg == "mean":
+        return F.when(part("n") > 0, part("s").cast("double") / part("n"))
+    if agg in ("var", "std"):
+        var = F.greatest((part("q") - part("d") * part("d") / part("n")) / (part("n") - 1), F.lit(0.0))
+        return F.when(part("n") > 1, var if agg == "var" else F.sqrt(var))
+    return part({"sum": "s"}.get(agg, agg))
+
+
+def _median(counts: Column) -> Column:
+    """The median of an array of (value, number of times), in order of value."""
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda n, x: n + x["n"])
+
+    def at(place: Column) -> Column:
+        none = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("double").alias("v"))
+        return F.aggregate(counts, none, lambda found, x: F.struct(
+            (found["seen"] + x["n"]).alias("seen"),
+            F.when(found["v"].isNull() & (found["seen"] + x["n"] >= place), x["v"]).otherwise(found["v"]).alias("v")))["v"]
+
+    return (at(F.floor((total + 1) / 2)) + at(F.floor(total / 2) + 1)) / 2
+
+
+def _histograms(rows: DataFrame, keys: list[str], column: str, width: int) -> DataFrame:
+    """For each key and second, how often each value occurs in the window's seconds before it."""
+    counts = rows.groupBy(*keys, "_t", F.col(column).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    seconds = counts.groupBy(*keys, "_t").agg(F.collect_list(F.when(F.col("v").isNotNull(), F.struct("v", "n"))).alias("_values"))
+    block = F.floor(F.col("_t") / width)
+    copies = seconds.withColumn("_block", F.explode(F.array(block, block + 1)))
+    before = Window.partitionBy(*keys, "_block").orderBy("_t").rangeBetween(-width + 1, -1)
+    return (copies.withColumn("_before", F.flatten(F.collect_list("_values").over(before)))
+            .where(F.col("_block") == block).select(*keys, "_t", F.col("_before").alias(f"_values_{column}")))
+
+
+def trailing_aggregates(df: DataFrame, keys: Sequence[str], time_col: str, window_seconds: int, specs: Sequence[TrailingSpec],
+                        order_cols: Sequence[str] = (), source: DataFrame | None = None) -> DataFrame:
+    """Every row of ``df`` with the requested trailing aggregates (null for a null key).
+
+    Where ``df`` already holds computed columns, ``source`` should be the same
+    rows without them, so that the sums per second don't compute them again.
+    """
     keys = as_list(keys)
-    order_cols = list(order_cols)
     width = int(window_seconds)
     if width <= 0:
         raise ValueError("window_seconds must be positive")
@@ -67,59 +125,37 @@ def trailing_aggregates(df: DataFrame, keys: Sequence[str], time_col: str,
             raise ValueError(f"unknown trailing aggregator {s.aggregator!r}")
         if s.column is None and s.aggregator != "count":
             raise ValueError(f"aggregator {s.aggregator!r} needs a column")
-    slice_len = max(width, int(slice_seconds))
-
-    t = F.col("_t")
-    home = F.floor(t / F.lit(slice_len))
-    margin = all_present(keys) & (t >= (home + 1) * slice_len - width)
-    rows = (df.withColumn("_t", epoch_seconds(time_col))
-            .withColumn("_home", home)
-            .withColumn("_slice", F.explode(F.when(margin, F.array(home, home + 1))
-                                            .otherwise(F.array(home)))))
-
-    part = [*keys, "_slice"]
-    ordered = Window.partitionBy(*part).orderBy("_t", *order_cols)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    aged = Window.partitionBy(*part).orderBy("_t").rangeBetween(Window.unboundedPreceding, -width)
-    inside = Window.partitionBy(*part).orderBy("_t").rangeBetween(-width + 1, -1)
-    same = (Window.partitionBy(*part, "_t").orderBy(*(order_cols or ["_t"]))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    def count_of(c: Column | None) -> Column:
-        if c is None:
-            return F.row_number().over(ordered) - F.count(F.lit(1)).over(aged)
-        return F.count(c).over(running) - F.count(c).over(aged)
-
-    def sum_of(c: Column) -> Column:
-        return F.sum(c).over(running) - F.coalesce(F.sum(c).over(aged), F.lit(0))
-
-    exprs = {}
-    for s in specs:
-        c = None if s.column is None else F.col(s.column)
-        agg = s.aggregator
-        if agg == "count":
-            e = count_of(c)
-        elif agg == "sum":
-            e = F.when(count_of(c) > 0, sum_of(c))
-        elif agg == "mean":
-            n = count_of(c)
-            e = F.when(n > 0, sum_of(c).cast("double") / n)
-        elif agg in ("var", "std"):
-            x = c.cast("double")
-            (na, ma, va), (nb, mb, vb) = [(F.count(x).over(w), F.coalesce(F.avg(x).over(w), F.lit(0.0)),
-                                           F.coalesce(F.var_pop(x).over(w), F.lit(0.0))) for w in (inside, same)]
-            n, apart = na + nb, ma - mb
-            var = (na * va + nb * vb + apart * apart * na * nb / n) / (n - 1)
-            e = F.when(n > 1, var if agg == "var" else F.sqrt(var))
-        elif agg == "max":
-            e = F.greatest(F.max(c).over(inside), F.max(c).over(same))
-        elif agg == "min":
-            e = F.least(F.min(c).over(inside), F.min(c).over(same))
-        elif agg == "median":
-            merged = F.array_sort(F.concat(F.collect_list(c).over(inside),
-                                           F.collect_list(c).over(same)))
-            e = _median_of_sorted(merged)
-        exprs[s.name] = F.when(all_present(keys), e)
-
-    out = rows.withColumns(exprs).where(F.col("_slice") == F.col("_home"))
-    return out.drop("_t", "_home", "_slice")
+
+    rows = df.withColumn("_t", epoch_seconds(time_col))
+    keyed = (df if source is None else source).where(all_present(keys)).withColumn("_t", epoch_seconds(time_col))
+    # Squares lose digits unless values are taken from near their mean.
+    spread = sorted({s.column for s in specs if s.aggregator in ("var", "std")})
+    means = keyed.agg(*[F.avg(c) for c in spread]).first() if spread else ()
+    parts = _parts(specs, {c: mean or 0.0 for c, mean in zip(spread, means, strict=True)})
+    if parts:
+        seconds = keyed.groupBy(*keys, "_t").agg(*[p.total().alias(p.name) for p in parts])
+        block = F.floor(F.col("_t") / width)
+        copies = (seconds.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+                  .withColumn("_block", F.when(F.col("_own"), block).otherwise(block + 1))
+                  # Going backwards, a second meets the block before it down to the window's edge.
+                  .withColumn("_edge", F.when(F.col("_own"), F.col("_t") - width).otherwise(F.col("_t"))))
+        within = Window.partitionBy(*keys, "_block")
+        ahead = within.orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+        back = within.orderBy(F.desc("_edge"), F.desc("_own")).rowsBetween(Window.unboundedPreceding, 0)
+        folded = {"sum": F.sum, "min": F.min, "max": F.max}
+        frames = [p.merged(folded[p.kind](F.when(F.col("_own"), F.col(p.name))).over(ahead),
+                           folded[p.kind](F.when(~F.col("_own"), F.col(p.name))).over(back)).alias(p.name + "_before") for p in parts]
+        rows = rows.join(copies.select(*keys, "_t", "_own", *frames).where("_own").drop("_own"), [*keys, "_t"], "left")
+    medians = sorted({s.column for s in specs if s.aggregator == "median"})
+    for c in medians:
+        rows = rows.join(_histograms(keyed, keys, c, width), [*keys, "_t"], "left")
+
+    same = Window.partitionBy(*keys, "_t").orderBy(*(order_cols or ["_t"])).rowsBetween(Window.unboundedPreceding, 0)
+    merged = {p.name: p.merged(p.total().over(same), F.col(p.name + "_before")) for p in parts}
+    for c in medians:
+        now = F.transform(F.collect_list(F.col(c).cast("double")).over(same), lambda v: F.struct(v.alias("v"), F.lit(1).cast("long").alias("n")))
+        merged[f"_values_{c}"] = F.array_sort(F.concat(F.coalesce(F.col(f"_values_{c}"), F.array()), now))
+    out = rows.withColumns(merged)
+    values = {s.name: _median(F.col(f"_values_{s.column}")) if s.aggregator == "median" else _value(s) for s in specs}
+    out = out.withColumns({name: F.when(all_present([*keys, "_t"]), value) for name, value in values.items()})
+    return out.select(*df.columns, *[s.name for s in specs if s.name not in df.columns])

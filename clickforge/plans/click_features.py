@@ -159,7 +159,7 @@ def click_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard time-to-neighbour features."""
-    df = _with_row_identity(_base(spark, data_dir))
+    source = df = _with_row_identity(_base(spark, data_dir))
     order = ["ip", "app", "device", "os", "channel", "_id"]
     specs = [("next_by_ip_app_device_os", ["ip", "app", "device", "os"], -1),
              ("next2_by_ip_os_device", ["ip", "os", "device"], -2),
@@ -167,13 +167,13 @@ def next_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
              ("previous_by_ip_channel", ["ip", "channel"], 1)]
     for name, keys, offset in specs:
         df = neighbour_delta(df, keys, "click_time", offset, name,
-                             order_cols=[c for c in order if c not in keys])
+                             order_cols=[c for c in order if c not in keys], source=source)
     return df.select(*BASE, *[s[0] for s in specs])
 
 
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard trailing-window features over 1, 5, 15 and 60 minutes."""
-    df = _with_row_identity(_base(spark, data_dir))
+    source = df = _with_row_identity(_base(spark, data_dir))
     order = ["ip", "app", "device", "os", "channel", "_id"]
     specs = [(["ip"], 5, TrailingSpec("ip_5min_os_count", "count", "os")),
              (["ip", "app"], 60, TrailingSpec("ip_app_60min_count", "count")),
@@ -181,7 +181,7 @@ def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
              (["ip", "os"], 15, TrailingSpec("ip_os_15min_max_channel", "max", "channel"))]
     for keys, minutes, spec in specs:
         df = trailing_aggregates(df, keys, "click_time", 60 * minutes, [spec],
-                                 order_cols=[c for c in order if c not in keys])
+                                 order_cols=[c for c in order if c not in keys], source=source)
     return df.select(*BASE, "ip_5min_os_count", "ip_app_60min_count", "ip_device_1min_count",
                      F.col("ip_os_15min_max_channel").cast("int"))
 

@@ -102,19 +102,20 @@ def compute_family(rows: DataFrame, specs: Sequence[FeatureSpec], source: DataFr
     ``source`` are the rows before any family was added."""
     first = specs[0]
     keys = list(first.grouped)
+    source = rows.select(*FEATURE_COLUMNS) if source is None else source
     if first.generator == "window" and first.dt is None:
         return attach_group_stats(rows, keys, [GroupSpec(s.name, s.aggregator, s.aggregated) for s in specs],
                                   order_col="row_id")
     if first.generator == "window":
         out = trailing_aggregates(rows, keys, "click_time", 60 * int(first.dt),
                                   [TrailingSpec(s.name, s.aggregator, s.aggregated) for s in specs],
-                                  order_cols=["row_id"])
+                                  order_cols=["row_id"], source=source)
         casts = {s.name: F.col(s.name).cast(rows.schema[s.aggregated].dataType)
                  for s in specs if s.aggregator in ("max", "min") and s.aggregated}
         return out.withColumns(casts) if casts else out
     if first.generator == "delta":
         return neighbour_delta(rows, keys, "click_time", int(first.offset), first.name, order_cols=["row_id"],
-                               source=rows.select(*FEATURE_COLUMNS) if source is None else source)
+                               source=source)
     if first.generator == "fourrier":
         return attach_spread(rows, keys, "click_time", int(first.dt), first.name)
     return _CUSTOM[first.generator](rows, specs)

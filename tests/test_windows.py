@@ -1,6 +1,9 @@
 """Golden cases for group, trailing and neighbour features, including ties
-in time, frame edges and the shifted delta encoding. Each case also runs
-with tiny time slices so the slice margins and boundary fix-ups are used."""
+in time, frame edges and the shifted delta encoding; and all of them against a
+plain version on random rows."""
+
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from clickforge.operators.delta import neighbour_delta
 from clickforge.operators.group import GroupSpec, attach_group_stats
 from clickforge.operators.trailing import TrailingSpec, trailing_aggregates
+from clickforge.plans.click_features import next_click_features, trailing_window_features
 
 BASE = 1_776_000_000
 ROWS = [(0, 1, 0, 10), (1, 1, 0, 20), (2, 2, 5, 5), (3, 1, 59, 30), (4, 1, 60, None),
@@ -24,16 +28,13 @@ def clicks(spark):
     return df.withColumn("click_time", F.timestamp_seconds("t"))
 
 
-@pytest.mark.parametrize("slice_seconds", [3600, 60, 7])
-def test_window_golden(clicks, slice_seconds):
+def test_window_golden(clicks):
     df = attach_group_stats(clicks, ["ip"], [GroupSpec("n", "count")])
     df = trailing_aggregates(df, ["ip"], "click_time", 60,
                              [TrailingSpec("tc", "count"), TrailingSpec("ts", "sum", "v")],
-                             order_cols=["row_id"], slice_seconds=slice_seconds)
-    df = neighbour_delta(df, ["ip"], "click_time", -1, "nxt", order_cols=["row_id"],
-                         slice_seconds=slice_seconds)
-    df = neighbour_delta(df, ["ip"], "click_time", 1, "prv", order_cols=["row_id"],
-                         slice_seconds=slice_seconds)
+                             order_cols=["row_id"])
+    df = neighbour_delta(df, ["ip"], "click_time", -1, "nxt", order_cols=["row_id"])
+    df = neighbour_delta(df, ["ip"], "click_time", 1, "prv", order_cols=["row_id"])
     got = {r.row_id: (r.n, r.tc, r.ts, r.nxt, r.prv) for r in df.collect()}
     assert got == EXPECTED
 
@@ -49,15 +50,13 @@ def test_null_keys_give_null(spark):
     assert rows[BASE + 1] == (None, None, None) and rows[BASE + 2] == (None, None, None)
 
 
-def test_second_next_across_slices(spark):
+def test_second_next_across_seconds(spark):
     times = [0, 5, 9, 30, 31, 100]
     df = spark.createDataFrame([(1, BASE + t, i) for i, t in enumerate(times)], "ip long, t long, i long")
     df = df.withColumn("click_time", F.timestamp_seconds("t"))
-    for width in (3600, 10, 3):
-        out = neighbour_delta(df, ["ip"], "click_time", -2, "n2", order_cols=["i"], slice_seconds=width)
-        got = [r.n2 for r in out.orderBy("i").collect()]
-        want = [times[i + 2] - times[i] + 10 if i + 2 < len(times) else 0 for i in range(len(times))]
-        assert got == want, width
+    out = neighbour_delta(df, ["ip"], "click_time", -2, "n2", order_cols=["i"])
+    got = [r.n2 for r in out.orderBy("i").collect()]
+    assert got == [times[i + 2] - times[i] + 10 if i + 2 < len(times) else 0 for i in range(len(times))]
 
 
 def test_trailing_extremes_and_median(spark):
@@ -68,7 +67,7 @@ def test_trailing_extremes_and_median(spark):
     out = trailing_aggregates(df, ["ip"], "click_time", 60,
                               [TrailingSpec("mx", "max", "v"), TrailingSpec("md", "median", "v"),
                                TrailingSpec("mean", "mean", "v"), TrailingSpec("var", "var", "v")],
-                              order_cols=["i"], slice_seconds=60)
+                              order_cols=["i"])
     got = {r.i: (r.mx, r.md, r.mean) for r in out.collect()}
     assert got[0] == (5, 5.0, 5.0)
     assert got[1] == (9, 7.0, 7.0)
@@ -77,6 +76,59 @@ def test_trailing_extremes_and_median(spark):
     assert got[4] == (8, 4.0, 13 / 3)
 
 
+def _plain(rows, width, offset):
+    """Each row's frame values and neighbour time, by looping over all rows of its key."""
+    out = {}
+    for key in {r[0] for r in rows}:
+        group = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        for i, (_, t, row, _) in enumerate(group):
+            frame = [v for _, s, _, v in group[: i + 1] if t - width < s]
+            known = [v for v in frame if v is not None]
+            other = i - offset
+            delta = group[other][1] - t + 10 if 0 <= other < len(group) else 0
+            out[row] = (None,) * 9 if key is None else (
+                len(frame), len(known), sum(known) if known else None, min(known, default=None), max(known, default=None),
+                statistics.fmean(known) if known else None, statistics.variance(known) if len(known) > 1 else None,
+                statistics.median(known) if known else None, delta)
+    return out
+
+
+@pytest.mark.parametrize("width,offset", [(1, -1), (2, 2), (7, -3), (30, 1), (500, -2)])
+def test_random_rows_match_a_plain_version(spark, width, offset):
+    draw = random.Random(width)
+    rows = [(draw.choice([1, 1, 1, 2, 3, None]), BASE + draw.randrange(120), i, draw.choice([None, *range(10**6, 10**6 + 9)])) for i in range(400)]
+    df = spark.createDataFrame(rows, "ip long, t long, row_id long, v long").withColumn("click_time", F.timestamp_seconds("t"))
+    specs = [TrailingSpec("rows", "count"), *[TrailingSpec(a, a, "v") for a in ("count", "sum", "min", "max", "mean", "var", "median")]]
+    out = trailing_aggregates(df, ["ip"], "click_time", width, specs, order_cols=["row_id"])
+    out = neighbour_delta(out, ["ip"], "click_time", offset, "delta", order_cols=["row_id"], source=df)
+    want = _plain(rows, width, offset)
+    for r in out.collect():
+        for found, value in zip(r[5:], want[r.row_id], strict=True):
+            assert found == value or found == pytest.approx(value, rel=1e-9, abs=1e-9), (r, want[r.row_id])
+
+
+def test_one_busy_hour_of_one_key_runs_in_many_tasks(spark):
+    df = spark.range(30000).select(F.lit(1).alias("ip"), "id", F.timestamp_seconds(BASE + F.col("id") % 3600).alias("click_time"))
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in off}
+    try:
+        for k, v in off.items():
+            spark.conf.set(k, v)
+        for out in (trailing_aggregates(df, ["ip"], "click_time", 60, [TrailingSpec("x", "count")], order_cols=["id"]),
+                    neighbour_delta(df, ["ip"], "click_time", -1, "x", order_cols=["id"])):
+            tasks = out.groupBy(F.spark_partition_id().alias("task")).agg(F.count("x").alias("rows")).collect()
+            assert len(tasks) == 8 and max(t.rows for t in tasks) < 30000 / 4
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [next_click_features, trailing_window_features])
+def test_each_key_set_reads_the_log_once(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 5  # the rows themselves and four key sets
+
+
 def test_rows_of_a_hot_group_spread_over_tasks(spark):
     # One key holds four fifths of the rows, and nothing is small enough to broadcast unasked.
     df = spark.range(20000).withColumn("ip", F.when(F.col("id") % 5 > 0, F.lit(-1)).otherwise(F.col("id")))
