@@ -28,3 +28,38 @@ def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.grouping("hour_start") == 1, "ip").otherwise("ip_hour").alias("level"), F.count(F.lit(1)).alias("rows"))
     total = clicks.agg(F.count(F.lit(1))).scalar()
     return rows.select("level", "ip", "hour_start", "rows", (F.col("rows") / total).alias("share"))
+
+
+CHANNEL_FRAUD_REPORT_SQL = """
+WITH rates AS (SELECT app, avg(CASE WHEN is_attributed = 1 THEN 1.0 ELSE 0.0 END) AS rate FROM train_clicks GROUP BY app),
+ips AS (SELECT channel, max(n) AS most FROM (SELECT channel, ip, count(*) AS n FROM train_clicks WHERE ip IS NOT NULL
+                                             GROUP BY channel, ip) GROUP BY channel)
+SELECT c.channel, count(*) AS clicks, count(DISTINCT c.ip) AS ips, count(*) FILTER (c.is_attributed = 1) AS downloads,
+       sum(r.rate) AS expected_downloads, coalesce(any_value(i.most), 0) / count(*) AS top_ip_share
+FROM train_clicks c JOIN rates r ON r.app = c.app LEFT JOIN ips i ON i.channel = c.channel
+WHERE c.channel IS NOT NULL GROUP BY c.channel
+"""
+
+
+def channel_quality(clicks: DataFrame) -> DataFrame:
+    """Per channel: its clicks and downloads, and the downloads that the same apps would
+    have brought at their average rate; a channel far below that is paid for clicks
+    that lead nowhere. ``top_ip_share`` shows whether one address makes most of them.
+
+    Clicks are first counted per (channel, ip) and per (channel, app), so that no
+    task sees all clicks of a channel.
+    """
+    by_app = clicks.groupBy("channel", "app").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_attributed") == 1).alias("downloads"))
+    rates = by_app.groupBy("app").agg((F.sum("downloads") / F.sum("n")).alias("rate"))
+    brought = (by_app.where(F.col("channel").isNotNull()).join(rates, "app").groupBy("channel")
+               .agg(F.sum("downloads").alias("downloads"), F.sum(F.col("n") * F.col("rate")).alias("expected_downloads")))
+    ips = (clicks.where(F.col("channel").isNotNull()).groupBy("channel", "ip").agg(F.count(F.lit(1)).alias("n")).groupBy("channel")
+           .agg(F.sum("n").alias("clicks"), F.count("ip").alias("ips"),
+                F.coalesce(F.max(F.when(F.col("ip").isNotNull(), F.col("n"))), F.lit(0)).alias("most")))
+    return ips.join(brought, "channel").select("channel", "clicks", "ips", "downloads", "expected_downloads",
+                                               (F.col("most") / F.col("clicks")).alias("top_ip_share"))
+
+
+def channel_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads of each advertising channel against what its apps bring elsewhere."""
+    return channel_quality(read_clicks(spark, data_dir, "train_clicks", ("ip", "app", "channel", "is_attributed")))

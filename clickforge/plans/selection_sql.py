@@ -102,3 +102,19 @@ SELECT search_id, step, score,
          AS best_so_far
 FROM one WHERE r = 1
 """
+
+FEATURE_CONTRIBUTIONS_SQL = f"""
+WITH {_RECORDS},
+names AS (SELECT DISTINCT search_id, model, bit, feature FROM search_features),
+pairs AS (SELECT n.model, n.feature, small.score AS without_it, big.score AS with_it
+          FROM names n JOIN recs big ON big.search_id = n.search_id AND (big.mask >> n.bit) & 1 = 1
+          JOIN recs small ON small.search_id = n.search_id AND small.mask = big.mask - (CAST(1 AS BIGINT) << n.bit)
+          WHERE big.score IS NOT NULL AND small.score IS NOT NULL),
+gain AS (SELECT model, feature, count(*) AS pairs, count(*) FILTER (with_it > without_it) AS improved,
+                avg(without_it) AS mean_without, avg(with_it) AS mean_with FROM pairs GROUP BY ALL),
+held AS (SELECT n.model, n.feature, count(l.mask) AS leaves, count(DISTINCT n.search_id) AS searches
+         FROM names n LEFT JOIN leaf l ON l.search_id = n.search_id AND (l.mask >> n.bit) & 1 = 1 GROUP BY ALL)
+SELECT h.model, h.feature, h.searches, coalesce(g.pairs, 0) AS pairs, coalesce(g.improved, 0) AS improved,
+       g.mean_without, g.mean_with, h.leaves
+FROM held h LEFT JOIN gain g ON g.model = h.model AND g.feature = h.feature
+"""

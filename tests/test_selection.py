@@ -1,6 +1,7 @@
 """The subset-search example: dominance, progress, leaves and pruning."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -59,6 +60,37 @@ def test_leaves_above_a_threshold_are_counted_at_every_step():
         assert [high.add(sum(1 << "abc".index(f) for f in name), score) for name, score in SCORES] == counts
 
 
+def test_surviving_sets_are_counted_without_a_list():
+    draw = random.Random(3)
+    for n in range(1, 9):
+        for _ in range(40):
+            losing = [draw.randrange(1, 1 << n) for _ in range(draw.randrange(6))]
+            listed = sum(not any(loser & s == loser for loser in losing) for s in range(1 << n))
+            assert S.surviving_sets(losing, (1 << n) - 1) == listed
+
+
+def test_progress_of_thirty_features_takes_no_list(spark):
+    # Each two neighbouring features lose together: sets without neighbours survive, a Fibonacci number of them.
+    losing = [0b11 << i for i in range(29)]
+    assert S.surviving_sets(losing, (1 << 30) - 1) == 2_178_309
+    t0 = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    names = [f"f{i:02}" for i in range(30)]
+    rows = [([n], 0.6) for n in names] + [([a, b], 0.5) for a, b in zip(names, names[1:])]
+    scores = spark.createDataFrame([(1, "lgbm", i, s, v, t0) for i, (s, v) in enumerate(rows)],
+                                   "search_id long, model string, step long, features array<string>, score double, recorded_at timestamp")
+    feats = spark.createDataFrame([(1, "lgbm", f, i, 0) for i, f in enumerate(names)],
+                                  "search_id long, model string, feature string, bit int, added_step long")
+    recs, uni = S.with_status(S.ledger(scores, feats)), S.universes(feats)
+    found = S.progress_of(recs, uni).first()
+    assert (found.surviving, found.scored) == (2_178_308, 30)
+    assert S.pruned(recs, uni, 0.75).count() == 30  # each still has an unscored larger set
+
+
+def test_contributions_of_the_example_search(spark):
+    got = {r.feature: (r.pairs, r.improved, r.leaves) for r in S.contributions(*_frames(spark, 6)).collect()}
+    assert got == {"a": (2, 1, 1), "b": (2, 2, 1), "c": (2, 1, 2)}
+
+
 def test_search_finds_features_that_help_only_together(spark, tmp_path, monkeypatch):
     # 40 features. Two of them, useless alone, tell the classes apart together; every other one spoils a set.
     features = [f"f{i:02}" for i in range(40)]
