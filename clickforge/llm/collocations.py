@@ -96,7 +96,7 @@ class PhraseTrie:
     each next word.
     """
 
-    def __init__(self, burst_at: int = 1 << 12, full_at: int = 1 << 20):
+    def __init__(self, burst_at: int = 1 << 12, full_at: int = 1 << 19):
         self.burst_at, self.full_at, self.size = burst_at, full_at, 0
         self.containers: dict[int, Counter] = {}
         self.branches: dict[int, dict[int, Counter]] = {}
@@ -152,7 +152,7 @@ class PhraseCounter:
             self.languages.append(language)
         lang = self.languages.index(language)
         lang_hash = _hash_words(pa.array([language]))
-        for _, data, offsets in text_blocks(texts, 1 << 22, 1 << 14):
+        for _, data, offsets in text_blocks(texts):
             data = _LOWER[data]
             starts, ends, firsts = word_bounds(data, offsets, _IN_WORD)
             if not len(starts):
