@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from clickforge.llm.bytetext import NON_SPACE, SubstringHashes, mix, shingle_hashes, text_blocks, word_bounds
 from clickforge.llm.components import block_pairs, connected_components, spanning_links
-from clickforge.llm.tables import table, written
+from clickforge.llm.tables import likely_in, table, written
 
 TREES, DEPTH, PREFIX = 16, 6, 3
 #: Neighbours looked at on each side within a tree, and the bytes of a signature that estimate similarity.
@@ -135,7 +135,8 @@ def crowded_regions(sets: DataFrame, share: float) -> DataFrame:
         other = root != np.arange(len(root))
         return pd.DataFrame({"a": ids[root[other]], "b": ids[other]})
 
-    pairs = block_pairs(rows.join(crowds.select("region"), "region").withColumn("one", F.lit(1)), "region", "id", "one", BLOCK_SIGNATURES)
+    crowds = written(crowds.select("region"))
+    pairs = block_pairs(likely_in(rows, crowds, "region").join(crowds, "region").withColumn("one", F.lit(1)), "region", "id", "one", BLOCK_SIGNATURES)
     return pairs.groupBy("region", "low", "high").applyInPandas(compare, "a long, b long")
 
 
@@ -209,7 +210,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
         other = root != np.arange(len(root))
         return pd.DataFrame({"a": ids[root[other]], "b": ids[other]})
 
-    members = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(groups, "id").select("id", "component", "text")
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    members = likely_in(texts, groups, "id").join(groups, "id").select("id", "component", "text")
     sets = written(members.mapInArrow(sets_of, "id long, component long, cost long, shingles binary"))
     pairs = block_pairs(sets, "component", "id", "cost", BLOCK_SHINGLES)
     return pairs.groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")

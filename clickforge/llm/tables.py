@@ -6,6 +6,7 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickforge.session import checkpoint_dir, ensure_adaptive
 
@@ -41,3 +42,18 @@ def written(df: DataFrame) -> DataFrame:
     with _shuffle_files_removed(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def likely_in(rows: DataFrame, wanted: DataFrame, column: str, bits: int = 24) -> DataFrame:
+    """The rows whose ``column`` is among those of ``wanted``, and few others, without a shuffle.
+
+    A bitmap of hashes, 2 MB at most, is sent to all tasks. A join that follows
+    then moves little more than the rows it keeps.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(1 << bits)) + 1
+    pages = (wanted.select(slot.alias("_slot")).groupBy(F.bitmap_bucket_number("_slot").alias("_page"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits")))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, (place % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return rows.withColumn("_page", F.bitmap_bucket_number(slot)).join(F.broadcast(pages), "_page").where(is_set).select(rows.columns)
