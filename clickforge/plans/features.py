@@ -30,6 +30,7 @@ from clickforge.operators.delta import neighbour_delta
 from clickforge.operators.group import GROUP_AGGREGATORS, GroupSpec, attach_group_stats
 from clickforge.operators.spectral import attach_spread
 from clickforge.operators.trailing import TRAILING_AGGREGATORS, TrailingSpec, trailing_aggregates
+from clickforge.plans.ingest import restore_types, type_ranges
 from clickforge.plans.timeline import timeline
 from clickforge.sources import store
 from clickforge.sources.tables import read_table
@@ -156,15 +157,30 @@ def stored_features(spark: SparkSession, data_dir: str, specs: Sequence[FeatureS
 def write_feature(spark: SparkSession, data_dir: str, frame: DataFrame, names: Sequence[str],
                   table: str | None = None, specs: Sequence[FeatureSpec] = ()) -> str:
     """Write ``(row_id, *names)`` as one stored table, replacing any table of
-    the same name. The definitions in ``specs`` are kept with their columns."""
+    the same name.
+
+    Integers are stored in the smallest type that holds them. Each column keeps its
+    declared type, and its definition if it is in ``specs``, as metadata."""
     table = table or (names[0] if len(names) == 1 else
                       "batch-" + hashlib.sha1("+".join(sorted(names)).encode()).hexdigest()[:10])
     path = f"{store_path(spark, data_dir)}/{table}"
-    defined = {s.name: {"definition": repr(s)} for s in specs}
-    store.write_table(frame.select("row_id", *[F.col(n).alias(n, metadata=defined.get(n, {})) for n in names]), path)
+    found = {s.name: {"definition": repr(s)} for s in specs}
+    declared = {f.name: f.dataType.simpleString() for f in frame.schema if f.name in names}
+    # Written first, so that the ranges don't compute the features again.
+    wide = store.written(frame.select("row_id", *names), "features")
+    integers = [n for n in names if declared[n] in ("bigint", "int", "smallint")]
+    narrow = {r["column"]: r["narrow_type"] for r in type_ranges(wide, integers).collect()} if integers else {}
+    store.write_table(wide.select("row_id", *[F.col(n).cast(narrow.get(n, declared[n])).alias(n, metadata={"declared": declared[n], **found.get(n, {})})
+                                              for n in names]), path)
     return path
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table with the declared types of its features."""
+    rows = spark.read.parquet(path)
+    return restore_types(rows, {f.name: f.metadata["declared"] for f in rows.schema if "declared" in f.metadata})
+
+
 def read_feature(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``(row_id, name)`` for a stored feature or the aliases ``target``
     (label of labelled rows) and ``sub`` (id of rows to score). An unknown
@@ -176,7 +192,7 @@ def read_feature(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.parquet(path).select("row_id", F.col(column).alias(alias))
     where = stored_features(spark, data_dir)
     if name in where:
-        return spark.read.parquet(where[name]).select("row_id", name)
+        return read_stored(spark, where[name]).select("row_id", name)
     tl = timeline(spark, data_dir)
     if name in tl.columns and name != "row_id":
         return tl.select("row_id", name)
@@ -237,6 +253,6 @@ def assemble(spark: SparkSession, data_dir: str, names: Sequence[str],
         elif table in ALIASES:
             part = read_feature(spark, data_dir, table)
         else:
-            part = spark.read.parquet(table).select("row_id", *cols)
+            part = read_stored(spark, table).select("row_id", *cols)
         rows = rows.join(part, on="row_id", how="left")
     return rows

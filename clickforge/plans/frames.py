@@ -37,7 +37,7 @@ def feature_write(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = timeline(spark, data_dir).select("row_id", "ip")
     frame = attach_group_stats(rows, ["ip"], [GroupSpec("ip_count", "count")])
     path = fs.write_feature(spark, data_dir, frame, ["ip_count"], table="ip_count")
-    return spark.read.parquet(path).select("row_id", "ip_count")
+    return fs.read_stored(spark, path).select("row_id", "ip_count")
 
 
 def feature_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,17 @@ def training_frame(spark: SparkSession, data_dir: str, features: Sequence[str] =
     return _with_features(spark, data_dir, rows, [F.col("is_attributed").alias("target")], features).select("row_id", "target", *features)
 
 
+CHOSEN_FEATURES = ("app", "ip_app_count", "ip_nunique_app", "ip_app_var_hour", "ip_5min_count", "ip_app_device_os_next", "ip_spread_10")
+
+
+def spec_training_frame(spark: SparkSession, data_dir: str, features: Sequence[str] = CHOSEN_FEATURES) -> DataFrame:
+    """Every labelled row with its label and any features that the timeline or the spec
+    names, in their declared types. Those not stored yet are computed and stored first;
+    a name that neither has is an error."""
+    ensure(spark, data_dir, [s for s in fs.load_spec(spark, data_dir) if s.name in features])
+    return training_frame(spark, data_dir, features)
+
+
 def scoring_frame(spark: SparkSession, data_dir: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Every row to score with its submission id and the given features."""
     rows = timeline(spark, data_dir).where(F.col("click_id").isNotNull())
