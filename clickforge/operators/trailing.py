@@ -13,7 +13,8 @@ backwards through the first and one forwards through the second, both linear.
 A task sees at most ``2 * D`` seconds of a key at once. Only the rows of one key
 and one second are put in order.
 
-Medians keep a histogram of values per second in place of the sums.
+A median can't be put together from parts. It needs the values of the frame, which
+are gathered for each row within the same blocks.
 """
 
 from __future__ import annotations
@@ -85,28 +86,18 @@ def _value(spec: TrailingSpec) -> Column:
     return part({"sum": "s"}.get(agg, agg))
 
 
-def _median(counts: Column) -> Column:
-    """The median of an array of (value, number of times), in order of value."""
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda n, x: n + x["n"])
-
-    def at(place: Column) -> Column:
-        none = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("double").alias("v"))
-        return F.aggregate(counts, none, lambda found, x: F.struct(
-            (found["seen"] + x["n"]).alias("seen"),
-            F.when(found["v"].isNull() & (found["seen"] + x["n"] >= place), x["v"]).otherwise(found["v"]).alias("v")))["v"]
-
-    return (at(F.floor((total + 1) / 2)) + at(F.floor(total / 2) + 1)) / 2
-
-
-def _histograms(rows: DataFrame, keys: list[str], column: str, width: int) -> DataFrame:
-    """For each key and second, how often each value occurs in the window's seconds before it."""
-    counts = rows.groupBy(*keys, "_t", F.col(column).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    seconds = counts.groupBy(*keys, "_t").agg(F.collect_list(F.when(F.col("v").isNotNull(), F.struct("v", "n"))).alias("_values"))
+def _with_median(rows: DataFrame, keys: list[str], spec: TrailingSpec, width: int, order_cols: Sequence[str]) -> DataFrame:
+    """Adds the median of each row's frame; rows also serve the block after their own, where they give no result."""
     block = F.floor(F.col("_t") / width)
-    copies = seconds.withColumn("_block", F.explode(F.array(block, block + 1)))
+    reached = F.when(all_present([*keys, "_t"]), F.array(block, block + 1)).otherwise(F.array(block))
+    copies = rows.withColumn("_block", F.explode(reached))
     before = Window.partitionBy(*keys, "_block").orderBy("_t").rangeBetween(-width + 1, -1)
-    return (copies.withColumn("_before", F.flatten(F.collect_list("_values").over(before)))
-            .where(F.col("_block") == block).select(*keys, "_t", F.col("_before").alias(f"_values_{column}")))
+    same = Window.partitionBy(*keys, "_block", "_t").orderBy(*(order_cols or ["_t"])).rowsBetween(Window.unboundedPreceding, 0)
+    values = F.array_sort(F.concat(F.collect_list(spec.column).over(before), F.collect_list(spec.column).over(same)))
+    n = F.size("_values")
+    middle = [F.element_at("_values", F.floor(place).cast("int")).cast("double") for place in ((n + 1) / 2, n / 2 + 1)]
+    return (copies.withColumn("_values", values).where(F.col("_block").eqNullSafe(block))
+            .withColumn(f"_median_{spec.column}", F.when(n > 0, (middle[0] + middle[1]) / 2)).drop("_block", "_values"))
 
 
 def trailing_aggregates(df: DataFrame, keys: Sequence[str], time_col: str, window_seconds: int, specs: Sequence[TrailingSpec],
@@ -146,16 +137,9 @@ def trailing_aggregates(df: DataFrame, keys: Sequence[str], time_col: str, windo
         frames = [p.merged(folded[p.kind](F.when(F.col("_own"), F.col(p.name))).over(ahead),
                            folded[p.kind](F.when(~F.col("_own"), F.col(p.name))).over(back)).alias(p.name + "_before") for p in parts]
         rows = rows.join(copies.select(*keys, "_t", "_own", *frames).where("_own").drop("_own"), [*keys, "_t"], "left")
-    medians = sorted({s.column for s in specs if s.aggregator == "median"})
-    for c in medians:
-        rows = rows.join(_histograms(keyed, keys, c, width), [*keys, "_t"], "left")
-
     same = Window.partitionBy(*keys, "_t").orderBy(*(order_cols or ["_t"])).rowsBetween(Window.unboundedPreceding, 0)
-    merged = {p.name: p.merged(p.total().over(same), F.col(p.name + "_before")) for p in parts}
-    for c in medians:
-        now = F.transform(F.collect_list(F.col(c).cast("double")).over(same), lambda v: F.struct(v.alias("v"), F.lit(1).cast("long").alias("n")))
-        merged[f"_values_{c}"] = F.array_sort(F.concat(F.coalesce(F.col(f"_values_{c}"), F.array()), now))
-    out = rows.withColumns(merged)
-    values = {s.name: _median(F.col(f"_values_{s.column}")) if s.aggregator == "median" else _value(s) for s in specs}
-    out = out.withColumns({name: F.when(all_present([*keys, "_t"]), value) for name, value in values.items()})
+    out = rows.withColumns({p.name: p.merged(p.total().over(same), F.col(p.name + "_before")) for p in parts})
+    for s in {s.column: s for s in specs if s.aggregator == "median"}.values():
+        out = _with_median(out, keys, s, width, order_cols)
+    out = out.withColumns({s.name: F.when(all_present([*keys, "_t"]), _value(s)) for s in specs})
     return out.select(*df.columns, *[s.name for s in specs if s.name not in df.columns])
