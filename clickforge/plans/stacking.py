@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickforge.functions.time import local_hour
 from clickforge.operators import ranking
-from clickforge.operators.boosting import PRESETS, Booster, Fit, fit_all, score_all
+from clickforge.operators.boosting import PRESETS, Booster, Fit, fit_all, score_all, score_by_fold
 from clickforge.operators.metrics import roc_auc
 from clickforge.plans import ingest, models
 from clickforge.plans import selection as S
@@ -163,14 +163,10 @@ def first_layer(rows: DataFrame, sets: Sequence[Sequence[str]], model: str = "lg
     fits = [Fit(_column_name(model, s), tuple(s), PRESETS[model], fold) for s in sets for fold in [*range(k), None]]
     found = fit_all(rows.join(flags, "row_id"), fits)
     rows = rows.join(flags.drop("is_valid"), "row_id", "left")
-    scores = score_all(rows, {f"{f.name}/{f.without_fold}": m for f, m in zip(fits, found, strict=True)})
-    columns = {}
-    for s in sets:
-        name = _column_name(model, s)
-        scored = scores[f"{name}/None"]
-        for fold in range(k):
-            scored = F.when(F.col("fold") == fold, scores[f"{name}/{fold}"]).otherwise(scored)
-        columns[name] = scored
+    by_fold: dict[str, dict[int | None, Booster]] = {}
+    for fit, made in zip(fits, found, strict=True):
+        by_fold.setdefault(fit.name, {})[fit.without_fold] = made
+    columns = {name: score_by_fold(rows, own) for name, own in by_fold.items()} if k else score_all(rows, {n: own[None] for n, own in by_fold.items()})
     kept = ["row_id", "sub", "target", *([held_out] if held_out else [])]
     return rows.select(*kept, *(c.alias(n) for n, c in columns.items()))
 

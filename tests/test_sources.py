@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickforge.operators.boosting import Preset, fit_trees
+from clickforge.operators.boosting import Judged, Preset, fit_trees
 from clickforge.operators.delta import neighbour_delta
 from clickforge.operators.trailing import TrailingSpec, trailing_aggregates
 from clickforge.plans import features, ingest
@@ -98,8 +98,14 @@ def test_trees_find_a_planted_signal_and_no_other():
     values = draw.integers(0, 20, (6000, 2)).astype(float)
     valid, weight = np.arange(6000) % 3 == 0, np.ones(6000)
     preset = Preset("small", 3, 0.2, 30, 1.0, 20)
-    planted = fit_trees(values, draw.random(6000) < np.where(values[:, 0] > 12, 0.8, 0.1), weight, valid, ["a", "b"], preset)
-    noise = fit_trees(values, draw.random(6000) < 0.3, weight, valid, ["a", "b"], preset)
+    edges = [np.arange(19.0)] * 2
+
+    def fit(label):
+        judged = Judged(values[valid].astype(int), label[valid].astype(int), (~label[valid]).astype(int))
+        return fit_trees(values[~valid], label[~valid], weight[~valid], ["a", "b"], preset, edges, judged)
+
+    planted = fit(draw.random(6000) < np.where(values[:, 0] > 12, 0.8, 0.1))
+    noise = fit(draw.random(6000) < 0.3)
     assert planted.aucs.max() > 0.8 and noise.aucs.max() < 0.56
     chance = planted.probability(values)
     assert chance.min() >= 0 and chance.max() <= 1
