@@ -170,6 +170,13 @@ class PieceCodec:
         ends = np.cumsum(lengths)
         return origin[ends - lengths], origin[ends]
 
+    def encode_framed(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each text's ids between begin and end ids, and where each id's piece starts and ends in it."""
+        for text, ids in zip(texts, self.encode_all([x or "" for x in texts]), strict=True):
+            starts, ends = self.spans(text or "", ids)
+            last = ends[-1] if len(ends) else 0
+            yield self.framed(ids), np.concatenate([[0], starts, [last]]), np.concatenate([[0], ends, [last]])
+
     def decode(self, ids: np.ndarray) -> str:
         return self.processor.decode(ids.tolist())
 
@@ -191,12 +198,7 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
         codec = PieceCodec(model)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                rows = []
-                texts = [x or "" for x in part.column(1).to_pylist()]
-                for value, ids in zip(texts, codec.encode_all(texts), strict=True):
-                    starts, ends = codec.spans(value, ids)
-                    last = ends[-1] if len(ends) else 0
-                    rows.append((codec.framed(ids), np.concatenate([[0], starts, [last]]), np.concatenate([[0], ends, [last]])))
+                rows = list(codec.encode_framed(part.column(1).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array([r[i].astype(np.int32) for r in rows], pa.list_(pa.int32())) for i in range(3))],
                     names=[key, "ids", "starts", "ends"])
@@ -207,26 +209,29 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
 
 
 def round_trip_digests(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode and decode every text and return sizes and SHA-256 digests instead of the ids and texts."""
+    """Encode and decode every text and return sizes and SHA-256 digests instead of the ids, texts and spans.
+
+    Spans are digested as start and end of each id in turn, in unsigned 32-bit integers. Repeated rows each get a row.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            counts, ids_digests, text_digests = [], [], []
+            counts, digests = [], ([], [], [])
             for part in (batch.column(1).slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                for ids in map(codec.framed, codec.encode_all([x or "" for x in part.to_pylist()])):
+                for ids, starts, ends in codec.encode_framed(part.to_pylist()):
                     counts.append(len(ids))
-                    ids_digests.append(hashlib.sha256(ids.tobytes()).hexdigest())
-                    text_digests.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
-                names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
+                    spans = np.stack([starts, ends], axis=1).astype("<u4")
+                    for found, data in zip(digests, (ids.tobytes(), codec.decode(ids).encode(), spans.tobytes()), strict=True):
+                        found.append(hashlib.sha256(data).hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), *(pa.array(x, pa.string()) for x in digests)],
+                                             names=[key, "n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
 
     source = docs.select(key, text)
     kind = source.schema[key].dataType.simpleString()
-    return source.mapInArrow(run, f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return source.mapInArrow(run, f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, spans_sha256 string")
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of every document's ids and of the text decoded from them."""
+    """Digests of every document's ids, of the text decoded from them and of the bytes that each id stands for."""
     return round_trip_digests(table(spark, tables_dir, "documents", "doc_id", "text"), read_model())

@@ -1,5 +1,6 @@
 """SentencePiece encoding, embedding near-duplicates, preference chats and the whole pipeline."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -58,6 +59,24 @@ def test_encoded_rows(spark, codec):
         assert len(found[i].starts) == len(found[i].ends) == len(found[i].ids)
 
 
+def test_encoded_documents(spark, codec, tmp_path):
+    rows = documents(texts=10) + [(-1, None), (-1, None)]
+    columns = "doc_id long, text string, ids int, n_tokens string"
+    spark.createDataFrame([(*row, 1, "x") for row in rows], columns).write.parquet(f"{tmp_path}/some/documents.parquet")
+    spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/none/documents.parquet")
+    expected = []
+    for i, text in rows:
+        ids = codec.processor.encode(text or "", add_bos=True, add_eos=True)
+        # Pieces follow each other without gaps, so an end is as far as the bytes of all pieces so far; the mark in front has none.
+        sizes = [1 if codec.processor.is_byte(x) else len(codec.processor.id_to_piece(x).replace("▁", " ").encode()) for x in ids[1:-1]]
+        ends = [0, *(max(0, sum(sizes[: n + 1]) - 1) for n in range(len(sizes)))]
+        spans = list(zip([0, *ends], [*ends, ends[-1]], strict=True))
+        digests = (np.array(ids, "<u4").tobytes(), codec.processor.decode(ids).encode(), np.array(spans, "<u4").tobytes())
+        expected.append((i, len(ids), *(hashlib.sha256(x).hexdigest() for x in digests)))
+    assert sorted(map(tuple, pieces.encode_documents(spark, f"{tmp_path}/some").collect())) == sorted(expected)
+    assert pieces.encode_documents(spark, f"{tmp_path}/none").collect() == []
+
+
 @pytest.mark.parametrize("block", [1500, 12])
 def test_vector_links_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", block)
