@@ -1,22 +1,24 @@
 """What a key's earlier clicks led to: download totals that never see the present.
 
-Labels are summed up per key and second, and the sums of earlier seconds are added
-up in time order. A key has at most one entry per second of the log, so neither
-step depends on how many clicks one key has, and the rows take their totals by
-key and second.
+Rows are dealt once, by slices of time, and every key adds up its labels within each
+slice. What a key had before a slice comes as one more row of that slice, which holds
+nothing but this key and its totals. So no task takes all rows of one key, and the rows
+are never joined.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickforge.functions.keys import all_present
 from clickforge.functions.time import epoch_seconds
 from clickforge.plans.timeline import timeline
 from clickforge.plans.timeline_sql import BUILD_TIMELINE_SQL
 
+SLICE_SECONDS = 600
 HISTORY_KEYS = ("ip", "app", "device", "os", "channel")
 
 _TOTALS_SQL = ",\n       ".join(f"""CASE WHEN {k} IS NOT NULL THEN coalesce(sum(CAST(is_attributed AS INTEGER)) OVER by_{k}, 0) END AS downloads_by_{k},
@@ -38,16 +40,27 @@ def label_history(rows: DataFrame, keys: Sequence[str], label: str, time_col: st
     and its share of the earlier rows that have a label: 0 and null if there are
     none. Rows of the same second are not earlier. A null key or time gives nulls.
     """
-    source, out = rows, rows.withColumn("_t", epoch_seconds(time_col))
+    def slice_of(time: Column) -> Column:
+        return F.floor(time / SLICE_SECONDS)
+
+    t, known, true = epoch_seconds(time_col), F.col(label).isNotNull().cast("long"), F.coalesce(F.col(label), F.lit(False)).cast("long")
+    dealt = rows.withColumns({"_slice": slice_of(t), "_known": F.lit(None).cast("long"), "_true": F.lit(None).cast("long")})
+    for k in keys:
+        earlier = Window.partitionBy(k).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        before = (rows.where(F.col(k).isNotNull()).groupBy(k, slice_of(t).alias("_slice")).agg(F.sum(known).alias("_known"), F.sum(true).alias("_true"))
+                  .select(k, "_slice", *[F.sum(c).over(earlier).alias(c) for c in ("_known", "_true")]))
+        dealt = dealt.unionByName(before.where(F.col("_known") > 0), allowMissingColumns=True)
+    # Totals from before a slice stand a second ahead of its first one.
+    carried = F.col("_known").isNotNull()
+    out = dealt.repartition("_slice").withColumns({
+        "_t": F.when(carried, F.col("_slice") * SLICE_SECONDS - 1).otherwise(t), "_carried": carried,
+        "_known": F.coalesce("_known", known), "_true": F.coalesce("_true", true)})
     for k in keys:
-        earlier = Window.partitionBy(k).orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
-        totals = (source.where(F.col(k).isNotNull()).groupBy(k, epoch_seconds(time_col).alias("_t"))
-                  .agg(F.count(label).alias("_known"), F.count_if(label).alias("_true"))
-                  .select(k, "_t", F.coalesce(F.sum("_true").over(earlier), F.lit(0)).alias(f"{name}_by_{k}"),
-                          F.sum("_known").over(earlier).alias("_known")))
-        out = (out.join(totals, [k, "_t"], "left")
-               .withColumn(f"rate_by_{k}", F.when(F.col("_known") > 0, F.col(f"{name}_by_{k}") / F.col("_known"))).drop("_known"))
-    return out.drop("_t")
+        past = Window.partitionBy("_slice", k).orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+        out = (out.withColumns({"_all": F.sum("_known").over(past), "_hits": F.sum("_true").over(past)})
+               .withColumns({f"{name}_by_{k}": F.when(all_present([k, "_t"]), F.coalesce("_hits", F.lit(0))),
+                             f"rate_by_{k}": F.when(all_present([k, "_t"]) & (F.col("_all") > 0), F.col("_hits") / F.col("_all"))}))
+    return out.where(~F.col("_carried")).select(*rows.columns, *[f"{kind}_by_{k}" for k in keys for kind in (name, "rate")])
 
 
 def download_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

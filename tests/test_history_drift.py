@@ -1,5 +1,7 @@
 """Download totals of earlier clicks, shifts between days and the channel report."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ def test_no_row_sees_its_own_label_or_a_later_one(spark):
     assert differing and all(rows[i][1] > rows[changed][1] for i in differing)
 
 
+def test_history_reaches_back_over_hours_without_a_join(spark):
+    draw = random.Random(3)
+    rows = [(draw.choice([1, 1, 2, None]), draw.randrange(9000), draw.choice([True, False, None])) for _ in range(400)]
+    found = _history(spark, rows)
+    for i, (k, t, _) in enumerate(rows):
+        past = [label for other, s, label in rows if other == k and s < t and label is not None]
+        assert found[i] == ((None, None) if k is None else (sum(past), sum(past) / len(past) if past else None))
+    df = spark.range(9).select("id", F.timestamp_seconds("id").alias("at"), (F.col("id") > 3).alias("label"))
+    assert "Join" not in label_history(df, ["id"], "label", "at", "hits")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _shifts(spark, rows):
     df = spark.createDataFrame(rows, "side boolean, code int, x double")
     return {r.feature: r for r in distribution_shift(df, "side", ["code"], ["x"]).collect()}
