@@ -17,7 +17,7 @@ from clickforge.functions.time import local_hour, local_day, local_time
 from clickforge.operators.delta import neighbour_delta
 from clickforge.operators.group import GroupSpec, attach_group_stats
 from clickforge.operators.spectral import binned_counts, spectral_spread
-from clickforge.operators.trailing import TrailingSpec, trailing_aggregates
+from clickforge.operators.trailing import TrailingSpec, TrailingWindow, trailing_aggregates, trailing_windows
 from clickforge.sources.tables import BASE_COLUMNS, read_clicks, train_clicks
 
 BASE = list(BASE_COLUMNS)
@@ -173,15 +173,13 @@ def next_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard trailing-window features over 1, 5, 15 and 60 minutes."""
-    source = df = _with_row_identity(_base(spark, data_dir))
-    order = ["ip", "app", "device", "os", "channel", "_id"]
+    df = _with_row_identity(_base(spark, data_dir))
     specs = [(["ip"], 5, TrailingSpec("ip_5min_os_count", "count", "os")),
              (["ip", "app"], 60, TrailingSpec("ip_app_60min_count", "count")),
              (["ip", "device"], 1, TrailingSpec("ip_device_1min_count", "count")),
              (["ip", "os"], 15, TrailingSpec("ip_os_15min_max_channel", "max", "channel"))]
-    for keys, minutes, spec in specs:
-        df = trailing_aggregates(df, keys, "click_time", 60 * minutes, [spec],
-                                 order_cols=[c for c in order if c not in keys], source=source)
+    df = trailing_windows(df, [TrailingWindow(keys, 60 * minutes, [spec]) for keys, minutes, spec in specs], "click_time",
+                          ["app", "device", "os", "channel", "_id"])
     return df.select(*BASE, "ip_5min_os_count", "ip_app_60min_count", "ip_device_1min_count",
                      F.col("ip_os_15min_max_channel").cast("int"))
 

@@ -123,10 +123,11 @@ def test_one_busy_hour_of_one_key_runs_in_many_tasks(spark):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("job", [next_click_features, trailing_window_features])
-def test_each_key_set_reads_the_log_once(spark, small_dir, job):
+@pytest.mark.parametrize("job,reads", [(next_click_features, 5), (trailing_window_features, 1)])
+def test_each_key_set_reads_the_log_once(spark, small_dir, job, reads):
+    # Trailing windows need the rows alone; deltas read them and four key sets.
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation [") == 5  # the rows themselves and four key sets
+    assert plan.count("Relation [") == reads
 
 
 def test_rows_of_a_hot_group_spread_over_tasks(spark):
