@@ -130,6 +130,14 @@ def test_each_key_set_reads_the_log_once(spark, small_dir, job, reads):
     assert plan.count("Relation [") == reads
 
 
+def test_a_frame_median_is_kept_in_order(spark):
+    # All frames together hold 50 million values.
+    df = spark.range(10000).select(F.lit(1).alias("ip"), "id", (F.col("id") % 100).alias("v"), F.timestamp_seconds(BASE + F.floor(F.col("id") / 20)).alias("click_time"))
+    out = trailing_aggregates(df, ["ip"], "click_time", 600, [TrailingSpec("m", "median", "v")], ["id"])
+    assert "collect_list" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert out.where("id = 9999").first().m == 49.5
+
+
 def test_rows_of_a_hot_group_spread_over_tasks(spark):
     # One key holds four fifths of the rows, and nothing is small enough to broadcast unasked.
     df = spark.range(20000).withColumn("ip", F.when(F.col("id") % 5 > 0, F.lit(-1)).otherwise(F.col("id")))
