@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.functions.time import local_hour, local_day, local_time
-from clickforge.operators.delta import neighbour_delta
+from clickforge.operators.delta import Neighbour, neighbour_deltas
 from clickforge.operators.group import GroupSpec, attach_group_stats
 from clickforge.operators.spectral import binned_counts, spectral_spread
 from clickforge.operators.trailing import TrailingSpec, TrailingWindow, trailing_aggregates, trailing_windows
@@ -90,16 +90,14 @@ def trailing_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_event_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifted seconds to the next click of the same (ip, app, device, os)."""
     df = _base(spark, data_dir)
-    out = neighbour_delta(df, ["ip", "app", "device", "os"], "click_time", -1,
-                          "next_click_by_ip_app_device_os", order_cols=["channel"])
+    out = neighbour_deltas(df, [Neighbour("next_click_by_ip_app_device_os", ["ip", "app", "device", "os"], -1)], "click_time", ["channel"])
     return out.select(*BASE, "next_click_by_ip_app_device_os")
 
 
 def previous_event_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifted, signed seconds since the previous click of the same (ip, app)."""
     df = _base(spark, data_dir)
-    out = neighbour_delta(df, ["ip", "app"], "click_time", 1, "previous_click_by_ip_app",
-                          order_cols=["device", "os", "channel"])
+    out = neighbour_deltas(df, [Neighbour("previous_click_by_ip_app", ["ip", "app"], 1)], "click_time", ["device", "os", "channel"])
     return out.select(*BASE, "previous_click_by_ip_app")
 
 
@@ -159,16 +157,13 @@ def click_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard time-to-neighbour features."""
-    source = df = _with_row_identity(_base(spark, data_dir))
-    order = ["ip", "app", "device", "os", "channel", "_id"]
-    specs = [("next_by_ip_app_device_os", ["ip", "app", "device", "os"], -1),
-             ("next2_by_ip_os_device", ["ip", "os", "device"], -2),
-             ("previous_by_ip_app", ["ip", "app"], 1),
-             ("previous_by_ip_channel", ["ip", "channel"], 1)]
-    for name, keys, offset in specs:
-        df = neighbour_delta(df, keys, "click_time", offset, name,
-                             order_cols=[c for c in order if c not in keys], source=source)
-    return df.select(*BASE, *[s[0] for s in specs])
+    df = _with_row_identity(_base(spark, data_dir))
+    wanted = [Neighbour("next_by_ip_app_device_os", ["ip", "app", "device", "os"], -1),
+              Neighbour("next2_by_ip_os_device", ["ip", "os", "device"], -2),
+              Neighbour("previous_by_ip_app", ["ip", "app"], 1),
+              Neighbour("previous_by_ip_channel", ["ip", "channel"], 1)]
+    df = neighbour_deltas(df, wanted, "click_time", ["app", "device", "os", "channel", "_id"])
+    return df.select(*BASE, *[w.name for w in wanted])
 
 
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

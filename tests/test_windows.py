@@ -8,9 +8,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from clickforge.operators.delta import neighbour_delta
+from clickforge.functions import keys as key_functions
+from clickforge.operators.delta import Neighbour, neighbour_delta, neighbour_deltas
 from clickforge.operators.group import GroupSpec, attach_group_stats
-from clickforge.operators.trailing import TrailingSpec, trailing_aggregates
+from clickforge.operators.trailing import TrailingSpec, TrailingWindow, trailing_aggregates, trailing_windows
 from clickforge.plans.click_features import next_click_features, trailing_window_features
 
 BASE = 1_776_000_000
@@ -123,13 +124,34 @@ def test_one_busy_hour_of_one_key_runs_in_many_tasks(spark):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("job,reads", [(next_click_features, 5), (trailing_window_features, 1)])
+@pytest.mark.parametrize("job,reads", [(next_click_features, 6), (trailing_window_features, 1)])
 def test_each_key_set_reads_the_log_once(spark, small_dir, job, reads):
-    # Trailing windows need the rows alone; deltas read them and four key sets.
+    # Trailing windows need the rows alone; deltas read them, and those of busy keys with four key sets.
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == reads
 
 
+@pytest.mark.parametrize("busy", [1.0, 0.3, 0.01])
+def test_shared_windows_and_deltas_match_a_plain_version(spark, monkeypatch, busy):
+    monkeypatch.setattr(key_functions, "BUSY_SHARE", busy)
+    draw = random.Random(7)
+    rows = [(draw.choice([1, 1, 1, 2, 3, None]), draw.choice([1, 2]), BASE + draw.randrange(200), i, draw.choice([None, *range(9)])) for i in range(500)]
+    df = spark.createDataFrame(rows, "ip long, app long, t long, row_id long, v long").withColumn("click_time", F.timestamp_seconds("t"))
+    kinds = ("count", "sum", "min", "max", "mean", "var", "median")
+    windows = [TrailingWindow(keys, width, [TrailingSpec(f"{width}rows", "count"), *[TrailingSpec(f"{width}{a}", a, "v") for a in kinds]])
+               for keys, width in ((["ip", "app"], 7), (["ip"], 45))]
+    out = trailing_windows(df, windows, "click_time", ["row_id"])
+    out = neighbour_deltas(out, [Neighbour("second", ["ip", "app"], -2), Neighbour("last", ["ip"], 1)], "click_time", ["row_id"])
+    pairs = [(ip and (ip, app), t, i, v) for ip, app, t, i, v in rows]
+    narrow, wide = _plain(pairs, 7, -2), _plain([(ip, t, i, v) for ip, _, t, i, v in rows], 45, 1)
+    found = out.collect()
+    assert len(found) == len(rows)
+    for r in found:
+        want = (*narrow[r.row_id][:-1], *wide[r.row_id][:-1], narrow[r.row_id][-1], wide[r.row_id][-1])
+        for value, right in zip(r[6:], want, strict=True):
+            assert value == right or value == pytest.approx(right, rel=1e-9, abs=1e-9), (r, want)
+
+
 def test_a_frame_median_is_kept_in_order(spark):
     # All frames together hold 50 million values.
     df = spark.range(10000).select(F.lit(1).alias("ip"), "id", (F.col("id") % 100).alias("v"), F.timestamp_seconds(BASE + F.floor(F.col("id") / 20)).alias("click_time"))
