@@ -40,6 +40,15 @@ def test_folds_and_split_sizes(spark):
     assert valid == {True: 1, False: 3}   # round(1.0) and round(2.5) halves up
 
 
+def test_first_rows_are_those_of_the_full_ranking_and_few_rows_move(spark):
+    df = spark.range(0, 3000, 1, 3).select((F.col("id") % 2900).alias("row_id"), (F.col("id") % 7 == 0).alias("y")).withColumn("_home", F.spark_partition_id())
+    split = ranking.stratified_split(df, "row_id", "y", 0.3)
+    assert split.where(F.spark_partition_id() == F.col("_home")).count() >= 2990
+    ranked = ranking.hash_rank(df, "row_id", groups=["y"])
+    wanted = ranked.where(F.col("_rank") <= F.floor(F.col("_group_rows") * 0.3 + 0.5))
+    assert sorted(r[0] for r in split.where("is_valid").select("row_id").collect()) == sorted(r[0] for r in wanted.select("row_id").collect())
+
+
 def test_auc_example(spark):
     df = spark.createDataFrame([(0.1, False), (0.4, False), (0.4, True), (0.8, True)], "s double, y boolean")
     row = roc_auc(df, "s", "y").first()
