@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from clickforge.operators.spectral import binned_counts, spectral_spread
+from clickforge.operators.spectral import binned_counts, spectral_spread, spread_from_histograms
 
 BUCKET = 1_776_000_000  # a multiple of 600
 CASES = {  # bin counts: (real transform, literal)
@@ -50,6 +50,15 @@ def _numpy_spread(counts):
     return 10000 * p.std()
 
 
+def test_groups_are_scored_in_batches_and_busy_ones_exactly(spark):
+    """Functions applied to one element at a time made up nearly all of the job's time."""
+    hist = spark.createDataFrame([(1, {7: 3_000_000, 8: 1_000_000}), (2, {0: 2_000_001, 29: 5}), (3, {4: 9})], "ip long, _bins map<int, long>")
+    scored = spread_from_histograms(hist)
+    assert "lambda" not in scored._jdf.queryExecution().executedPlan().toString()
+    got = {r.ip: r.spread for r in scored.collect()}
+    assert got == {1: 5000, 2: int(_numpy_spread([2_000_001, *[0] * 28, 5])), 3: 0}
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 6), min_size=1, max_size=30).filter(lambda c: c[0] > 0 and c[-1] > 0),
                 min_size=1, max_size=6))
