@@ -176,3 +176,12 @@ def test_rows_of_a_hot_group_spread_over_tasks(spark):
             spark.conf.set(k, v)
     assert sum(t.rows for t in tasks) == 20000
     assert max(t.rows for t in tasks) < 2 * 20000 / len(tasks) and len(tasks) > 4
+
+
+def test_many_rows_are_dealt_in_parts_that_fit_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(key_functions, "ROWS_PER_TASK", 1000)
+    df = spark.range(30000).select((F.col("id") % 5000).alias("ip"), "id", F.timestamp_seconds(BASE + F.col("id")).alias("click_time"))
+    for out in (trailing_aggregates(df, ["ip"], "click_time", 60, [TrailingSpec("x", "max", "id")], order_cols=["id"]),
+                neighbour_deltas(df, [Neighbour("x", ["ip"], -1)], "click_time", ["id"])):
+        tasks = out.groupBy(F.spark_partition_id().alias("task")).agg(F.count("x").alias("rows")).collect()
+        assert sum(t.rows for t in tasks) == 30000 and max(t.rows for t in tasks) < 2500
