@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickforge.functions.time import local_hour, local_day, local_time
 from clickforge.operators.delta import Neighbour, neighbour_deltas
-from clickforge.operators.group import GroupSpec, attach_group_stats
+from clickforge.operators.group import GroupSpec, attach_counts, attach_group_stats
 from clickforge.operators.spectral import binned_counts, spectral_spread
 from clickforge.operators.trailing import TrailingSpec, TrailingWindow, trailing_aggregates, trailing_windows
 from clickforge.sources.tables import BASE_COLUMNS, read_clicks, train_clicks
@@ -142,17 +142,14 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard group click counts: one aggregation and join-back per
-    key set, each skew-safe (see ``operators.group``)."""
+    """The standard group click counts. Those by ip share one shuffle of the
+    clicks; each step is skew-safe (see ``operators.group``)."""
     df = (_base(spark, data_dir).withColumn("day", local_day("click_time"))
           .withColumn("hour", local_hour("click_time")))
-    sets = [("count_by_ip", ["ip"]), ("count_by_ip_app", ["ip", "app"]),
-            ("count_by_ip_app_os", ["ip", "app", "os"]),
-            ("count_by_ip_day_hour", ["ip", "day", "hour"]),
-            ("count_by_app_channel", ["app", "channel"])]
-    for name, keys in sets:
-        df = attach_group_stats(df, keys, [GroupSpec(name, "count")])
-    return df.select(*BASE, *[name for name, _ in sets])
+    by_ip = {"count_by_ip": ["ip"], "count_by_ip_app": ["ip", "app"], "count_by_ip_app_os": ["ip", "app", "os"],
+             "count_by_ip_day_hour": ["ip", "day", "hour"]}
+    out = attach_group_stats(attach_counts(df, by_ip), ["app", "channel"], [GroupSpec("count_by_app_channel", "count")], source=df)
+    return out.select(*BASE, *by_ip, "count_by_app_channel")
 
 
 def next_click_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickforge.functions import keys as key_functions
 from clickforge.operators.delta import Neighbour, neighbour_delta, neighbour_deltas
-from clickforge.operators.group import GroupSpec, attach_group_stats
+from clickforge.operators.group import GroupSpec, attach_counts, attach_group_stats
 from clickforge.operators.trailing import TrailingSpec, TrailingWindow, trailing_aggregates, trailing_windows
 from clickforge.plans.click_features import next_click_features, trailing_window_features
 
@@ -185,3 +185,16 @@ def test_many_rows_are_dealt_in_parts_that_fit_in_memory(spark, monkeypatch):
                 neighbour_deltas(df, [Neighbour("x", ["ip"], -1)], "click_time", ["id"])):
         tasks = out.groupBy(F.spark_partition_id().alias("task")).agg(F.count("x").alias("rows")).collect()
         assert sum(t.rows for t in tasks) == 30000 and max(t.rows for t in tasks) < 2500
+
+
+@pytest.mark.parametrize("busy", [1.0, 0.3, 0.01])
+def test_counts_of_several_key_sets_share_a_shuffle(spark, monkeypatch, busy):
+    monkeypatch.setattr(key_functions, "BUSY_SHARE", busy)
+    draw = random.Random(3)
+    rows = [(draw.choice([1, 1, 1, 2, 3, None]), draw.choice([1, 2, None]), i) for i in range(300)]
+    out = attach_counts(spark.createDataFrame(rows, "ip long, app long, i long"), {"n": ["ip"], "m": ["ip", "app"]})
+    want = [(ip, app, i, ip and sum(r[0] == ip for r in rows), ip and app and sum(r[:2] == (ip, app) for r in rows)) for ip, app, i in rows]
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[2]) == want
+    if busy == 1.0:
+        plain = out.where("ip IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
+        assert plain.count("RepartitionByExpression") == 1
