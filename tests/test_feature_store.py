@@ -42,3 +42,12 @@ def test_share_of_an_hour_is_counted_over_the_day(spark, small_dir):
     want = rows.groupby(["ip", "day", "hour"])["row_id"].transform("size") / rows.groupby("ip")["row_id"].transform("size")
     got = shares.where(F.col("ip_hour_share").isNotNull()).toPandas().set_index("row_id")["ip_hour_share"]
     assert len(got) == len(rows) and (got.loc[rows["row_id"]].to_numpy() == pytest.approx(want.to_numpy()))
+
+
+def test_group_features_of_one_build_match_a_plain_version(spark):
+    rows = [(1, 1, 0), (1, 2, 1), (1, 2, 2), (2, 1, 3), (None, 1, 4), (2, None, 5)]
+    specs = [features.FeatureSpec("n", "window", ("ip",), None, "count"), features.FeatureSpec("both", "window", ("ip", "app"), None, "count"),
+             features.FeatureSpec("apps", "window", ("ip",), "app", "nunique"), features.FeatureSpec("by_app", "window", ("app",), None, "count")]
+    out = features.group_features(spark.createDataFrame(rows, "ip long, app long, row_id long"), specs)
+    found = {r.row_id: (r.n, r.both, r.apps, r.by_app) for r in out.collect()}
+    assert found == {0: (3, 1, 2, 3), 1: (3, 2, 2, 2), 2: (3, 2, 2, 2), 3: (2, 1, 1, 3), 4: (None, None, None, 3), 5: (2, None, 1, None)}
